@@ -139,3 +139,165 @@ def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(bounds["lower"]).cast("double").alias("lower"),
         F.lit(bounds["upper"]).cast("double").alias("upper"),
         F.col("outlier_count").cast("bigint").alias("outlier_count"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what the jobs above return; tests compare the jobs with them.
+
+def _filled(column: str, double: bool = False) -> str:
+    """SQL for a numeric column with null (and NaN) read as zero."""
+    if double:
+        return f"CASE WHEN isnan({column}) THEN 0 ELSE coalesce({column}, 0) END"
+    return f"coalesce({column}, 0)"
+
+
+NEGATIVE_VALUES_SQL = """
+SELECT CAST(count_if(tokens_5min < 0) AS BIGINT) AS negative_tokens,
+       CAST(count_if(total_cost_usd < 0) AS BIGINT) AS negative_cost,
+       CASE WHEN count_if(tokens_5min < 0) > 0 THEN 'negative_tokens'
+            WHEN count_if(total_cost_usd < 0) > 0 THEN 'negative_cost' END AS first_failure
+FROM usage_events
+"""
+
+NULL_KEYS_SQL = """
+SELECT CAST(count_if(convo_id IS NULL) AS BIGINT) AS null_keys,
+       count_if(convo_id IS NULL) = 0 AS passed
+FROM usage_events
+"""
+
+REQUIRED_COLUMNS_SQL = """
+SELECT column_name, CAST(position AS INTEGER) AS position,
+       column_name IN (SELECT column_name FROM (DESCRIBE usage_events)) AS present
+FROM (VALUES ('convo_id', 1), ('msg_count_5min', 2), ('tokens_5min', 3),
+             ('avg_tokens_per_msg', 4), ('model_tier', 5), ('user_tier', 6),
+             ('total_cost_usd', 7)) AS r(column_name, position)
+"""
+
+BATCH_VALIDATION_SQL = """
+SELECT batch_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(tokens_5min < 0) AS BIGINT) AS negative_tokens,
+       CAST(count_if(total_cost_usd < 0) AS BIGINT) AS negative_cost,
+       CAST(count_if(convo_id IS NULL) AS BIGINT) AS null_keys,
+       CAST([] AS VARCHAR[]) AS missing_columns,
+       CASE WHEN count_if(tokens_5min < 0) > 0 THEN 'negative_tokens'
+            WHEN count_if(total_cost_usd < 0) > 0 THEN 'negative_cost'
+            WHEN count_if(convo_id IS NULL) > 0 THEN 'null_key' END AS first_failure
+FROM usage_events GROUP BY batch_id
+"""
+
+STAMPED_ROWS_SQL = """
+SELECT batch_id, line_no, convo_id, TIMESTAMP '2026-01-01 00:00:00' AS ingestion_timestamp
+FROM usage_events
+"""
+
+ZERO_FILLED_ROWS_SQL = f"""
+SELECT convo_id, {_filled('msg_count_5min')} AS msg_count_5min,
+       {_filled('tokens_5min')} AS tokens_5min,
+       {_filled('avg_tokens_per_msg', True)} AS avg_tokens_per_msg,
+       {_filled('model_tier')} AS model_tier, {_filled('user_tier')} AS user_tier,
+       {_filled('total_cost_usd', True)} AS total_cost_usd,
+       {_filled('msg_count_5min_norm', True)} AS msg_count_5min_norm,
+       {_filled('tokens_5min_norm', True)} AS tokens_5min_norm,
+       {_filled('avg_tokens_per_msg_norm', True)} AS avg_tokens_per_msg_norm,
+       {_filled('model_tier_norm', True)} AS model_tier_norm,
+       {_filled('user_tier_norm', True)} AS user_tier_norm,
+       {_filled('total_tokens')} AS total_tokens, {_filled('account_id')} AS account_id,
+       event_time, {_filled('batch_id')} AS batch_id, {_filled('line_no')} AS line_no,
+       received_at, conversation_text
+FROM usage_events
+"""
+
+UNIT_COSTS_SQL = """
+SELECT batch_id, line_no, convo_id,
+       CASE WHEN isnan(total_cost_usd) THEN NULL ELSE total_cost_usd END
+         / NULLIF(CAST(tokens_5min + 1 AS DOUBLE), 0) AS cost_per_token,
+       CASE WHEN isnan(total_cost_usd) THEN NULL ELSE total_cost_usd END
+         / NULLIF(CAST(msg_count_5min + 1 AS DOUBLE), 0) AS cost_per_message
+FROM usage_events
+"""
+
+TIER_CODES_SQL = """
+WITH m AS (SELECT model_tier AS v, CAST(row_number() OVER (ORDER BY model_tier) - 1 AS INTEGER) AS code
+           FROM (SELECT DISTINCT model_tier FROM usage_events WHERE model_tier IS NOT NULL)),
+     u AS (SELECT user_tier AS v, CAST(row_number() OVER (ORDER BY user_tier) - 1 AS INTEGER) AS code
+           FROM (SELECT DISTINCT user_tier FROM usage_events WHERE user_tier IS NOT NULL))
+SELECT e.batch_id, e.line_no, e.convo_id,
+       CAST(coalesce(m.code, -1) AS INTEGER) AS model_tier_encoded,
+       CAST(coalesce(u.code, -1) AS INTEGER) AS user_tier_encoded
+FROM usage_events e LEFT JOIN m ON e.model_tier = m.v LEFT JOIN u ON e.user_tier = u.v
+"""
+
+COST_THRESHOLDS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS rows, quantile_cont(total_cost_usd, 0.95) AS cost_p95,
+       avg(tokens_5min) AS tokens_mean, stddev_pop(tokens_5min) AS tokens_std,
+       avg(total_cost_usd) AS cost_mean, stddev_pop(total_cost_usd) AS cost_std,
+       list_sort(list_distinct(list(model_tier))) AS model_tiers,
+       list_sort(list_distinct(list(user_tier))) AS user_tiers
+FROM stored_usage
+"""
+
+_FILLED_EVENTS = f"""
+SELECT batch_id, line_no, convo_id, account_id,
+       {_filled('msg_count_5min')} AS mc, {_filled('tokens_5min')} AS t,
+       {_filled('total_cost_usd', True)} AS c,
+       {_filled('model_tier')} AS mt, {_filled('user_tier')} AS ut
+FROM usage_events
+"""
+
+THRESHOLD_FLAGS_SQL = f"""
+WITH s AS ({COST_THRESHOLDS_SQL}), f AS ({_FILLED_EVENTS}),
+z AS (SELECT f.*, s.*, (f.t - s.tokens_mean) / NULLIF(s.tokens_std, 0) AS zt,
+             (f.c - s.cost_mean) / NULLIF(s.cost_std, 0) AS zc FROM f CROSS JOIN s)
+SELECT batch_id, line_no, convo_id, coalesce(c > cost_p95, false) AS high_cost_flag,
+       zt AS z_score_tokens, zc AS z_score_cost,
+       coalesce(abs(zt) > 3, false) OR coalesce(abs(zc) > 3, false) AS z_anomaly_flag,
+       CAST(coalesce(list_position(model_tiers, mt) - 1, -1) AS INTEGER) AS model_tier_encoded,
+       CAST(coalesce(list_position(user_tiers, ut) - 1, -1) AS INTEGER) AS user_tier_encoded
+FROM z
+"""
+
+ACCOUNT_FLAGS_SQL = f"""
+WITH f AS ({_FILLED_EVENTS}),
+s AS (SELECT account_id, quantile_cont(c, 0.95) AS p95, avg(t) AS tm, stddev_pop(t) AS ts,
+             avg(c) AS cm, stddev_pop(c) AS cs FROM f GROUP BY account_id),
+z AS (SELECT f.*, s.p95, (f.t - s.tm) / NULLIF(s.ts, 0) AS zt, (f.c - s.cm) / NULLIF(s.cs, 0) AS zc
+      FROM f JOIN s USING (account_id))
+SELECT batch_id, line_no, convo_id, account_id, coalesce(c > p95, false) AS high_cost_flag,
+       zt AS z_score_tokens, zc AS z_score_cost,
+       coalesce(abs(zt) > 3, false) OR coalesce(abs(zc) > 3, false) AS z_anomaly_flag
+FROM z
+"""
+
+BATCH_ENRICHMENT_SQL = f"""
+WITH f AS ({_FILLED_EVENTS}),
+s AS (SELECT batch_id, quantile_cont(c, 0.95) AS p95, avg(t) AS tm, stddev_pop(t) AS ts,
+             avg(c) AS cm, stddev_pop(c) AS cs, list_sort(list_distinct(list(mt))) AS mts,
+             list_sort(list_distinct(list(ut))) AS uts FROM f GROUP BY batch_id),
+z AS (SELECT f.*, s.p95, s.mts, s.uts, (f.t - s.tm) / NULLIF(s.ts, 0) AS zt,
+             (f.c - s.cm) / NULLIF(s.cs, 0) AS zc FROM f JOIN s USING (batch_id))
+SELECT batch_id, line_no, convo_id,
+       c / NULLIF(CAST(t + 1 AS DOUBLE), 0) AS cost_per_token,
+       c / NULLIF(CAST(mc + 1 AS DOUBLE), 0) AS cost_per_message,
+       coalesce(c > p95, false) AS high_cost_flag,
+       CAST(coalesce(list_position(mts, mt) - 1, -1) AS INTEGER) AS model_tier_encoded,
+       CAST(coalesce(list_position(uts, ut) - 1, -1) AS INTEGER) AS user_tier_encoded,
+       zt AS z_score_tokens, zc AS z_score_cost,
+       coalesce(abs(zt) > 3, false) OR coalesce(abs(zc) > 3, false) AS z_anomaly_flag
+FROM z
+"""
+
+_EVENT_COLUMNS = ["convo_id", "msg_count_5min", "tokens_5min", "avg_tokens_per_msg", "model_tier",
+                  "user_tier", "total_cost_usd", "msg_count_5min_norm", "tokens_5min_norm",
+                  "avg_tokens_per_msg_norm", "model_tier_norm", "user_tier_norm", "total_tokens",
+                  "account_id", "event_time", "batch_id", "line_no", "received_at",
+                  "conversation_text"]
+_DOUBLE_COLUMNS = {"avg_tokens_per_msg", "total_cost_usd", "msg_count_5min_norm",
+                   "tokens_5min_norm", "avg_tokens_per_msg_norm", "model_tier_norm",
+                   "user_tier_norm"}
+
+MISSING_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL"
+    + (f" OR isnan({c})" if c in _DOUBLE_COLUMNS else "")
+    + f") AS BIGINT) AS missing, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST({len(_EVENT_COLUMNS)} AS INTEGER) AS columns FROM usage_events"
+    for c in _EVENT_COLUMNS)

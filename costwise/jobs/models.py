@@ -142,3 +142,73 @@ def legacy_price_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     train.select(*features, "price").write.parquet(f"{model_path}/training_rows")
     scored = test.join(pred, "_tid", "left")
     return neighbors.regression_metrics(scored, "price", "predicted")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what the jobs above return; tests compare the jobs with them.
+
+FIXED_PREDICTION_REPORT_SQL = """
+WITH p AS (SELECT high_cost_flag AS l, msg_count_5min * model_tier > 40 AS p FROM usage_metrics),
+c AS (SELECT cls, count_if(l = cls AND p = cls) AS tp, count_if(l = cls) AS support,
+             count_if(p = cls) AS pred
+      FROM p CROSS JOIN (VALUES (false), (true)) AS k(cls) GROUP BY cls),
+m AS (SELECT cls, CASE WHEN pred > 0 THEN tp / pred ELSE 0 END AS pr,
+             CASE WHEN support > 0 THEN tp / support ELSE 0 END AS rc, support FROM c),
+f AS (SELECT *, CASE WHEN pr + rc > 0 THEN 2 * pr * rc / (pr + rc) ELSE 0 END AS f1 FROM m),
+n AS (SELECT count(*) AS total, count_if(l = p) AS correct FROM p)
+SELECT CASE WHEN cls THEN 'true' ELSE 'false' END AS class_label, CAST(pr AS DOUBLE) AS precision,
+       CAST(rc AS DOUBLE) AS recall, CAST(f1 AS DOUBLE) AS f1, CAST(support AS BIGINT) AS support FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN total > 0 THEN correct / total ELSE 0 END,
+                 CAST(total AS BIGINT) FROM n
+UNION ALL SELECT 'macro avg', avg(pr), avg(rc), avg(f1), CAST((SELECT total FROM n) AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', coalesce(sum(pr * support) / nullif(sum(support), 0), 0),
+                 coalesce(sum(rc * support) / nullif(sum(support), 0), 0),
+                 coalesce(sum(f1 * support) / nullif(sum(support), 0), 0),
+                 CAST((SELECT total FROM n) AS BIGINT) FROM f
+"""
+
+FIXED_SCORE_AUC_SQL = """
+WITH s AS (SELECT CAST(msg_count_5min * model_tier AS DOUBLE) AS sc, high_cost_flag AS y
+           FROM usage_metrics WHERE msg_count_5min * model_tier IS NOT NULL AND high_cost_flag IS NOT NULL),
+r AS (SELECT y, rank() OVER (ORDER BY sc) AS lo, count(*) OVER (PARTITION BY sc) AS cnt FROM s),
+a AS (SELECT count_if(y) AS p, count_if(NOT y) AS n,
+             sum(CASE WHEN y THEN lo + (cnt - 1) / 2.0 ELSE 0 END) AS r FROM r)
+SELECT CASE WHEN p > 0 AND n > 0 THEN (CAST(r AS DOUBLE) - p * (p + 1) / 2.0) / (p * n) END AS auc,
+       CAST(p AS BIGINT) AS positives, CAST(n AS BIGINT) AS negatives
+FROM a
+"""
+
+COMPLETE_SESSIONS_SQL = """
+SELECT * FROM legacy_sessions
+WHERE session_id IS NOT NULL AND user_type IS NOT NULL AND region IS NOT NULL AND topic IS NOT NULL
+  AND message_count IS NOT NULL
+  AND avg_response_time IS NOT NULL AND NOT isnan(avg_response_time)
+  AND conversation_duration IS NOT NULL AND NOT isnan(conversation_duration)
+  AND sentiment_score IS NOT NULL AND NOT isnan(sentiment_score)
+  AND price IS NOT NULL AND NOT isnan(price)
+"""
+
+SESSION_INDICATORS_SQL = f"""
+WITH kept AS ({COMPLETE_SESSIONS_SQL}),
+lv AS (SELECT c, v, row_number() OVER (PARTITION BY c ORDER BY v) AS r
+       FROM (SELECT DISTINCT 'user_type' AS c, user_type AS v FROM kept
+             UNION SELECT DISTINCT 'region', region FROM kept
+             UNION SELECT DISTINCT 'topic', topic FROM kept))
+SELECT k.session_id, lv.c || '_' || lv.v AS feature,
+       CASE lv.c WHEN 'user_type' THEN k.user_type WHEN 'region' THEN k.region ELSE k.topic END = lv.v AS value
+FROM kept k JOIN lv ON lv.r > 1
+"""
+
+SCALED_SESSIONS_SQL = f"""
+WITH kept AS ({COMPLETE_SESSIONS_SQL}),
+s AS (SELECT avg(message_count) AS m1, stddev_pop(message_count) AS s1,
+             avg(avg_response_time) AS m2, stddev_pop(avg_response_time) AS s2,
+             avg(conversation_duration) AS m3, stddev_pop(conversation_duration) AS s3,
+             avg(sentiment_score) AS m4, stddev_pop(sentiment_score) AS s4 FROM kept)
+SELECT session_id, price,
+       CASE WHEN s1 = 0 THEN 0 ELSE (message_count - m1) / s1 END AS message_count,
+       CASE WHEN s2 = 0 THEN 0 ELSE (avg_response_time - m2) / s2 END AS avg_response_time,
+       CASE WHEN s3 = 0 THEN 0 ELSE (conversation_duration - m3) / s3 END AS conversation_duration,
+       CASE WHEN s4 = 0 THEN 0 ELSE (sentiment_score - m4) / s4 END AS sentiment_score
+FROM kept CROSS JOIN s
+"""
