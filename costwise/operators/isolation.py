@@ -20,6 +20,7 @@ MLlib has no isolation forest, so it is assembled from DataFrame steps:
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Sequence
 
@@ -48,46 +49,89 @@ def average_path(m: float) -> float:
     return 2.0 * (math.log(m - 1) + EULER_GAMMA) - 2.0 * (m - 1) / m
 
 
+def _average_paths(m: np.ndarray) -> np.ndarray:
+    m = m.astype(np.float64)
+    out = np.zeros_like(m)
+    out[m == 2] = 1.0
+    big = m > 2
+    out[big] = 2.0 * (np.log(m[big] - 1) + EULER_GAMMA) - 2.0 * (m[big] - 1) / m[big]
+    return out
+
+
 def fit_forest(pool: np.ndarray, n: int, trees: int = 100, sample_size: int = 256,
                seed: int = 42) -> dict:
     """Fit a forest on ``pool`` (rows x features) drawn from ``n`` rows.
 
+    All trees grow together, one level at a time, with array operations.
     Returns flat arrays: ``feature`` (trees x slots, -1 marks a leaf),
     ``threshold`` and ``path`` (leaf depth plus c(leaf size)), plus ``depth``
     and ``psi``.
     """
     rng = np.random.default_rng(seed)
+    n_feat = pool.shape[1] if pool.ndim == 2 else 0
     psi = int(min(sample_size, n, len(pool)))
     depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     slots = (1 << (depth + 1)) - 1
-    feature = np.full((trees, slots), -1, dtype=np.int16)
+    feature = np.full((trees, slots), -1, dtype=np.int64)
     threshold = np.zeros((trees, slots), dtype=np.float64)
-    path = np.zeros((trees, slots), dtype=np.float64)
-    for t in range(trees):
-        idx = rng.choice(len(pool), size=psi, replace=False) if psi > 0 else np.array([], int)
-        stack = [(0, pool[idx], 0)]
-        while stack:
-            node, rows, d = stack.pop()
-            size = len(rows)
-            if d >= depth or size <= 1:
-                path[t, node] = d + average_path(size)
-                continue
-            lo, hi = rows.min(axis=0), rows.max(axis=0)
-            usable = np.flatnonzero(hi > lo)
-            if usable.size == 0:
-                path[t, node] = d + average_path(size)
-                continue
-            f = int(rng.choice(usable))
-            cut = float(rng.uniform(lo[f], hi[f]))
-            feature[t, node] = f
-            threshold[t, node] = cut
-            left = rows[:, f] < cut
-            stack.append((2 * node + 1, rows[left], d + 1))
-            stack.append((2 * node + 2, rows[~left], d + 1))
+    if psi == 0:
+        return {"feature": feature, "threshold": threshold,
+                "path": np.zeros((trees, slots)), "depth": depth, "psi": psi}
+    picks = np.stack([rng.choice(len(pool), size=psi, replace=False) for _ in range(trees)])
+    points = pool[picks]                                   # trees x psi x features
+    base = (np.arange(trees) * slots)[:, None]
+    node = np.zeros((trees, psi), dtype=np.int64)
+    active = np.ones((trees, psi), dtype=bool)
+    for d in range(depth):
+        flat = base + node
+        key = flat[active]
+        vals = points[active]
+        count = np.bincount(key, minlength=trees * slots)
+        lo = np.full((trees * slots, n_feat), np.inf)
+        hi = np.full((trees * slots, n_feat), -np.inf)
+        for f in range(n_feat):
+            np.minimum.at(lo[:, f], key, vals[:, f])
+            np.maximum.at(hi[:, f], key, vals[:, f])
+        level = np.arange((1 << d) - 1, (1 << (d + 1)) - 1)
+        cand = (base + level[None, :]).ravel()
+        usable = hi[cand] > lo[cand]
+        split = (count[cand] >= 2) & usable.any(axis=1)
+        choice = np.argmax(rng.random((len(cand), n_feat)) * usable, axis=1)
+        u = rng.random(len(cand))
+        span_lo = lo[cand, choice]
+        with np.errstate(invalid="ignore"):
+            # Empty nodes have infinite bounds; they never split.
+            cut = span_lo + u * (hi[cand, choice] - span_lo)
+        feature.reshape(-1)[cand[split]] = choice[split]
+        threshold.reshape(-1)[cand[split]] = cut[split]
+        f_here = feature.reshape(-1)[flat]
+        moving = active & (f_here >= 0)
+        x = np.take_along_axis(points, np.maximum(f_here, 0)[..., None], axis=2)[..., 0]
+        left = x < threshold.reshape(-1)[flat]
+        node = np.where(moving, np.where(left, 2 * node + 1, 2 * node + 2), node)
+        active = moving
+    sizes = np.bincount((base + node).ravel(), minlength=trees * slots).reshape(trees, slots)
+    level_of = np.floor(np.log2(np.arange(slots) + 1))
+    path = level_of[None, :] + _average_paths(sizes)
     return {"feature": feature, "threshold": threshold, "path": path,
             "depth": depth, "psi": psi}
 
 
+def forest_bytes(forest: dict) -> bytes:
+    """A fitted forest as one compact binary value (npz)."""
+    buf = io.BytesIO()
+    np.savez(buf, feature=forest["feature"].astype(np.int8), threshold=forest["threshold"],
+             path=forest["path"], meta=np.array([forest["depth"], forest["psi"]]))
+    return buf.getvalue()
+
+
+def forest_from_bytes(blob: bytes) -> dict:
+    with np.load(io.BytesIO(blob)) as z:
+        meta = z["meta"]
+        return {"feature": z["feature"].astype(np.int64), "threshold": z["threshold"],
+                "path": z["path"], "depth": int(meta[0]), "psi": int(meta[1])}
+
+
 def score_rows(forest: dict, x: np.ndarray) -> np.ndarray:
     """Anomaly score in (0, 1] for each row of ``x`` (rows x features)."""
     m = len(x)
@@ -160,26 +204,14 @@ def _grouped_scores(base: DataFrame, by: list[str], fcols: list[str], trees: int
 
     forest_schema = T.StructType(
         [f for f in base.schema.fields if f.name in by]
-        + [T.StructField("tree", T.IntegerType()),
-           T.StructField("depth", T.IntegerType()),
-           T.StructField("psi", T.IntegerType()),
-           T.StructField("feature", T.ArrayType(T.IntegerType())),
-           T.StructField("threshold", T.ArrayType(T.DoubleType())),
-           T.StructField("path", T.ArrayType(T.DoubleType()))])
+        + [T.StructField("forest", T.BinaryType())])
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["_pos"])
         n = int(pdf["_n"].iloc[0])
         forest = fit_forest(pdf[fcols].to_numpy(dtype=np.float64), n, trees, sample_size, seed)
-        out = {k: [pdf[k].iloc[0]] * trees for k in by}
-        out.update({
-            "tree": list(range(trees)),
-            "depth": [forest["depth"]] * trees,
-            "psi": [forest["psi"]] * trees,
-            "feature": [forest["feature"][t].astype(int).tolist() for t in range(trees)],
-            "threshold": [forest["threshold"][t].tolist() for t in range(trees)],
-            "path": [forest["path"][t].tolist() for t in range(trees)],
-        })
+        out = {k: [pdf[k].iloc[0]] for k in by}
+        out["forest"] = [forest_bytes(forest)]
         return pd.DataFrame(out)
 
     forests = pool.groupBy(*by).applyInPandas(fit_group, forest_schema)
@@ -194,17 +226,10 @@ def _grouped_scores(base: DataFrame, by: list[str], fcols: list[str], trees: int
 
     out_schema = T.StructType(rows.schema.fields + [T.StructField(score_col, T.DoubleType())])
 
-    def score_chunk(part: pd.DataFrame, trees_pdf: pd.DataFrame) -> pd.DataFrame:
+    def score_chunk(part: pd.DataFrame, forest_pdf: pd.DataFrame) -> pd.DataFrame:
         if part.empty:
             return pd.DataFrame({f.name: [] for f in out_schema.fields})
-        trees_pdf = trees_pdf.sort_values("tree")
-        forest = {
-            "feature": np.array(trees_pdf["feature"].tolist(), dtype=np.int64),
-            "threshold": np.array(trees_pdf["threshold"].tolist(), dtype=np.float64),
-            "path": np.array(trees_pdf["path"].tolist(), dtype=np.float64),
-            "depth": int(trees_pdf["depth"].iloc[0]),
-            "psi": int(trees_pdf["psi"].iloc[0]),
-        }
+        forest = forest_from_bytes(forest_pdf["forest"].iloc[0])
         x = part[fcols].to_numpy(dtype=np.float64)
         part = part.copy()
         part[score_col] = score_rows(forest, x)
