@@ -181,9 +181,11 @@ def isolation_scores(df: DataFrame, key_columns: Sequence[str], by: Sequence[str
     pool_size = trees * sample_size
     base = df.withColumns(feats).withColumn("_h", _pool_order(key_columns, seed))
     if not by:
-        n = base.count()
         pool = (base.select("_h", *fcols).orderBy("_h", *fcols).limit(pool_size)
                 .toPandas())
+        # A pool smaller than its cap holds every row, so its size is n; a full
+        # pool already exceeds the per-tree sample size, so n is not needed.
+        n = len(pool)
         forest = fit_forest(pool[fcols].to_numpy(dtype=np.float64), n, trees, sample_size, seed)
         shared = df.sparkSession.sparkContext.broadcast(forest)
 
