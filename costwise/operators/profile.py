@@ -112,7 +112,10 @@ def structured_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         round_even(F.max(cost), 4).alias("max_cost"),
         round_even(F.min(cost), 4).alias("min_cost"))
     bounds = iqr_bounds(df, COST, by).select(*by, "lower", "upper")
-    counted = (df.select(*by, COST).join(bounds, by)
+    # The whole table's fences are one row: broadcast them, never shuffle
+    # every row to one constant key.
+    fences = F.broadcast(bounds) if whole else bounds
+    counted = (df.select(*by, COST).join(fences, by)
                .groupBy(*by).agg(F.count_if(outside(COST)).alias("outlier_count")))
     tier_list = tier_distribution(df, by).groupBy(*by).agg(F.sort_array(F.collect_list(
         F.struct("user_tier", "count", "avg_cost", "total_cost"))).alias("tier_distribution"))

@@ -207,3 +207,33 @@ def test_csv_fields_cast_strictly(spark):
     assert math.isnan(out[1]["total_cost_usd"]) and out[1]["msg_count_5min_norm"] == math.inf
     assert out[2]["error"] == "msg_count_5min" and out[2]["convo_id"] == ""
     assert out[3]["error"] == "avg_tokens_per_msg"
+
+
+@pytest.mark.parametrize("accuracy,limit", [(50, 2_000_000), (50, 3)])
+def test_bracketed_quantiles_match_numpy(spark, monkeypatch, accuracy, limit):
+    from costwise.operators import quantiles
+    monkeypatch.setattr(quantiles, "BRACKET_ACCURACY", accuracy)
+    monkeypatch.setattr(quantiles, "BRACKET_LIMIT", limit)
+    rnd = random.Random(11)
+    rows = []
+    for i in range(4000):
+        g = 1 if rnd.random() < 0.5 else rnd.randint(2, 40)
+        v = 0.5 if rnd.random() < 0.3 else round(rnd.expovariate(3.0), 4)
+        rows.append((g, v))
+    rows += [(99, float("nan")), (99, None), (98, 1.0)]
+    df = spark.createDataFrame(rows, "g bigint, v double").repartition(9)
+    probs = [0.25, 0.5, 0.95]
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by=["g"], names=["a", "b", "c"]).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None and not math.isnan(v):
+            groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    import numpy as np
+    for g, vals in groups.items():
+        want = np.quantile(np.array(vals), probs)
+        assert [got[g]["a"], got[g]["b"], got[g]["c"]] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
+    whole = exact_quantiles(df, "v", probs).first()
+    every = [v for vals in groups.values() for v in vals]
+    assert [whole["p25"], whole["p50"], whole["p95"]] == pytest.approx(
+        list(np.quantile(np.array(every), probs)), rel=1e-12)
