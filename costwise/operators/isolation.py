@@ -2,9 +2,10 @@
 
 MLlib has no isolation forest, so it is assembled from DataFrame steps:
 
-1. **Sample.**  Each group's pool is the ``trees * sample_size`` rows with the
-   smallest seeded hash of their key columns: a bounded, repeatable, uniform
-   sample that does not depend on partitioning.
+1. **Sample.**  A bounded, repeatable, uniform pool of at most
+   ``trees * sample_size`` rows per group, chosen by a seeded hash of the key
+   columns so it does not depend on partitioning: the smallest hashes for a
+   single group, a hash-threshold Bernoulli sample per group otherwise.
 2. **Fit.**  Each tree draws ``psi = min(sample_size, n)`` pool rows without
    replacement and splits on a random feature at a uniform point between the
    node's minimum and maximum, down to depth ``ceil(log2 psi)``.  With no
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costwise.functions.numeric import zero_filled
-from costwise.operators.ordering import positions
+from costwise.session import freeze
 from costwise.operators.quantiles import exact_quantiles
 
 FEATURES = ("tokens_5min", "total_cost_usd", "avg_tokens_per_msg")
@@ -200,16 +201,23 @@ def isolation_scores(df: DataFrame, key_columns: Sequence[str], by: Sequence[str
 
 def _grouped_scores(base: DataFrame, by: list[str], fcols: list[str], trees: int,
                     sample_size: int, seed: int, pool_size: int, score_col: str) -> DataFrame:
-    sizes = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = positions(base.select(*by, "_h", *fcols), ["_h", *fcols], by=by, pos_col="_pos")
-    pool = ranked.where(F.col("_pos") < pool_size).join(sizes, by)
+    sizes = freeze(base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")))
+    # Each group's pool is a seeded Bernoulli sample of its rows at rate
+    # 0.9 * pool_size / n (every row when the group is no larger than the
+    # pool): one filtering pass, no sort, and a group far larger than the
+    # pool still sends only about pool_size rows to its fitting task.
+    # Overshoot beyond pool_size is a many-sigma event, trimmed when fitting.
+    rate = F.least(F.lit(1.0), F.lit(0.9 * pool_size) / F.col("_n"))
+    unit = (F.pmod(F.col("_h"), F.lit(1 << 30)).cast("double") / float(1 << 30))
+    pool = (base.select(*by, "_h", *fcols).join(sizes, by)
+            .where((F.col("_n") <= pool_size) | (unit < rate)))
 
     forest_schema = T.StructType(
         [f for f in base.schema.fields if f.name in by]
         + [T.StructField("forest", T.BinaryType())])
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_pos"])
+        pdf = pdf.sort_values(["_h", *fcols]).head(pool_size)
         n = int(pdf["_n"].iloc[0])
         forest = fit_forest(pdf[fcols].to_numpy(dtype=np.float64), n, trees, sample_size, seed)
         out = {k: [pdf[k].iloc[0]] for k in by}
@@ -250,8 +258,6 @@ def isolation_flags(df: DataFrame, key_columns: Sequence[str], by: Sequence[str]
     """Add the isolation score and flag rows strictly above the group's
     ``1 - contamination`` score percentile."""
     by = list(by)
-    from costwise.session import freeze
-
     scored = freeze(isolation_scores(df, key_columns, by=by, seed=seed,
                                      score_col=score_col, **kwargs))
     cut = exact_quantiles(scored, score_col, [1 - contamination], by=by, names=["_cut"])

@@ -237,3 +237,25 @@ def test_bracketed_quantiles_match_numpy(spark, monkeypatch, accuracy, limit):
     every = [v for vals in groups.values() for v in vals]
     assert [whole["p25"], whole["p50"], whole["p95"]] == pytest.approx(
         list(np.quantile(np.array(every), probs)), rel=1e-12)
+
+
+def test_grouped_isolation_sample_finds_planted_outliers(spark):
+    from costwise.operators import isolation
+    rnd = random.Random(5)
+    rows = []
+    for g in (1, 2):
+        for i in range(1500):
+            rows.append((g, i, rnd.randint(90, 110), rnd.uniform(0.9, 1.1), rnd.uniform(9, 11)))
+        rows.append((g, 9999, 5000, 80.0, 900.0))
+    df = spark.createDataFrame(rows, "batch_id bigint, line_no bigint, tokens_5min bigint, "
+                                     "total_cost_usd double, avg_tokens_per_msg double")
+    kwargs = dict(key_columns=("batch_id", "line_no"), by=["batch_id"], trees=20, sample_size=32)
+    a = isolation.isolation_scores(df.repartition(3), **kwargs)
+    b = isolation.isolation_scores(df.repartition(5), **kwargs)
+    key = ["batch_id", "line_no", "iso_score"]
+    got = sorted(map(tuple, a.select(*key).collect()))
+    assert got == sorted(map(tuple, b.select(*key).collect()))
+    assert all(0 < s <= 1 for _, _, s in got)
+    for g in (1, 2):
+        scores = {line: s for bg, line, s in got if bg == g}
+        assert scores[9999] == max(scores.values())
