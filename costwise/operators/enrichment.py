@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from costwise.functions.numeric import numeric_columns, ratio, zero_filled
 from costwise.operators.quantiles import exact_quantiles
+from costwise.session import freeze
 
 COST = "total_cost_usd"
 TOKENS = "tokens_5min"
@@ -75,7 +76,8 @@ def cost_statistics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     grouped = df.groupBy(*by).agg(*moments) if by else df.agg(*moments)
     p95 = exact_quantiles(df, COST, [HIGH_COST_QUANTILE], by=by, names=["cost_p95"])
     if by:
-        stats = grouped.join(p95, by, "left")
+        # One row per group, read by every later step: materialise it once.
+        stats = freeze(grouped.join(p95, by, "left"))
     else:
         stats = _attach_row(grouped, p95)
     return stats.select(*by, *STATISTIC_COLUMNS)

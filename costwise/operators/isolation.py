@@ -39,6 +39,8 @@ FEATURES = ("tokens_5min", "total_cost_usd", "avg_tokens_per_msg")
 EULER_GAMMA = 0.5772156649
 # Rows scored per task when a group's rows are split for scoring.
 CHUNK_ROWS = 1 << 18
+# Per-group forests are broadcast when together they are at most this large.
+BROADCAST_FOREST_BYTES = 64 << 20
 
 
 def average_path(m: float) -> float:
@@ -224,8 +226,42 @@ def _grouped_scores(base: DataFrame, by: list[str], fcols: list[str], trees: int
         out["forest"] = [forest_bytes(forest)]
         return pd.DataFrame(out)
 
-    forests = pool.groupBy(*by).applyInPandas(fit_group, forest_schema)
-
+    forests = freeze(pool.groupBy(*by).applyInPandas(fit_group, forest_schema))
+    total = forests.agg(F.count(F.lit(1)).alias("n"),
+                        F.coalesce(F.sum(F.length("forest")), F.lit(0)).alias("bytes")).first()
+    if total["bytes"] <= BROADCAST_FOREST_BYTES:
+        return _broadcast_scores(base, forests, by, fcols, score_col)
+    return _cogrouped_scores(base, forests, sizes, by, fcols, score_col)
+
+
+def _broadcast_scores(base: DataFrame, forests: DataFrame, by: list[str], fcols: list[str],
+                      score_col: str) -> DataFrame:
+    """Score with every group's forest broadcast (their total size is checked
+    by the caller): a pandas UDF over the group key and features, no shuffle."""
+    table = {tuple(r[k] for k in by): forest_from_bytes(r["forest"]) for r in forests.collect()}
+    shared = base.sparkSession.sparkContext.broadcast(table)
+    n_by = len(by)
+
+    @F.pandas_udf(T.DoubleType())
+    def score(*cols: pd.Series) -> pd.Series:
+        keys = pd.DataFrame({f"k{i}": c for i, c in enumerate(cols[:n_by])})
+        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols[n_by:]])
+        out = np.full(len(x), np.nan)
+        for key, idx in keys.groupby(list(keys.columns), dropna=False, sort=False).indices.items():
+            key = key if isinstance(key, tuple) else (key,)
+            forest = shared.value.get(tuple(None if pd.isna(k) else k for k in key))
+            if forest is not None:
+                out[idx] = score_rows(forest, x[idx])
+        return pd.Series(out)
+
+    scored = base.withColumn(score_col, score(*[F.col(k) for k in by], *[F.col(c) for c in fcols]))
+    return scored.drop("_h", *fcols)
+
+
+def _cogrouped_scores(base: DataFrame, forests: DataFrame, sizes: DataFrame, by: list[str],
+                      fcols: list[str], score_col: str) -> DataFrame:
+    """Score by co-grouping row chunks with their group's forest, for more
+    forests than fit in one broadcast; a hot group is split into chunks."""
     chunks = sizes.withColumn("_chunks", F.greatest(F.lit(1), F.ceil(F.col("_n") / CHUNK_ROWS)))
     rows = (base.join(chunks.select(*by, "_chunks"), by)
             .withColumn("_chunk", F.pmod(F.col("_h"), F.col("_chunks")).cast("int"))

@@ -239,8 +239,10 @@ def test_bracketed_quantiles_match_numpy(spark, monkeypatch, accuracy, limit):
         list(np.quantile(np.array(every), probs)), rel=1e-12)
 
 
-def test_grouped_isolation_sample_finds_planted_outliers(spark):
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0])
+def test_grouped_isolation_sample_finds_planted_outliers(spark, monkeypatch, broadcast_bytes):
     from costwise.operators import isolation
+    monkeypatch.setattr(isolation, "BROADCAST_FOREST_BYTES", broadcast_bytes)
     rnd = random.Random(5)
     rows = []
     for g in (1, 2):
