@@ -8,6 +8,7 @@ one scan of the fact table, not one scan each.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from costwise.functions.numeric import (EXACT_SUM_TYPE, exact_sum, nan_to_null,
                                         round_even, shortest_number)
 from costwise.functions.tiers import MODEL_TIER_CODES, USER_TIER_CODES
+from costwise.operators.ordering import null_safe_join
 
 COST = "total_cost_usd"
 # How ingestion times are written when compared with text date bounds.
@@ -84,14 +86,37 @@ def timestamp_text(column: str) -> F.Column:
     return F.date_format(F.col(column), TIMESTAMP_TEXT)
 
 
+def _leading_date(bound: str) -> dt.date | None:
+    """The calendar date a text bound starts with, if it starts with one."""
+    try:
+        return dt.date.fromisoformat(bound[:10]) if len(bound) >= 10 else None
+    except ValueError:
+        return None
+
+
 def filter_dates(df: DataFrame, start_date: str | None = None, end_date: str | None = None,
                  column: str = "ingestion_timestamp") -> DataFrame:
     """Keep rows whose time, written 'YYYY-MM-DD HH:MM:SS.ffffff', lies within
     the inclusive text bounds; empty or missing bounds are ignored.  A bare
-    end date therefore excludes that day."""
+    end date therefore excludes that day.
+
+    Text order implies date order on the leading 'YYYY-MM-DD': a time whose
+    text is at least ``start_date`` falls on or after its leading date, and
+    one at most ``end_date`` falls before the following day.  Those typed
+    bounds are added as well, so the scan can skip files and row groups; the
+    exact text comparison still decides every row.
+    """
+    ts = F.col(column)
     if start_date:
+        day = _leading_date(start_date)
+        if day is not None:
+            df = df.where(ts >= F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz"))
         df = df.where(timestamp_text(column) >= F.lit(start_date))
     if end_date:
+        day = _leading_date(end_date)
+        if day is not None:
+            after = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
+            df = df.where(ts < F.lit(after).cast("timestamp_ntz"))
         df = df.where(timestamp_text(column) <= F.lit(end_date))
     return df
 
@@ -126,15 +151,19 @@ def filtered_kpi_report(metrics: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(F.length("start_date") > 0, F.col("start_date")).alias("_start"),
         F.when(F.length("end_date") > 0, F.col("end_date")).alias("_end"),
     )
-    cond = (
+    # Expand each request to the (user_tier, model_tier) pairs it selects
+    # among the pairs present, a table the size of the tier vocabulary, so
+    # the cube itself is matched by an equi-join on the tier pair and a date
+    # filter rather than by a nested-loop join over all of its rows.  AQE
+    # broadcasts the smaller side of the expansion after measuring it.
+    pairs = cube.select("user_tier", "model_tier").distinct()
+    selects = (
         (F.col("_u_any") | F.coalesce(F.col("user_tier") == F.col("_u"), F.lit(False)))
-        & (F.col("_m_any") | F.coalesce(F.col("model_tier") == F.col("_m"), F.lit(False)))
-        & (F.col("_start").isNull() | (F.col("ts_text") >= F.col("_start")))
-        & (F.col("_end").isNull() | (F.col("ts_text") <= F.col("_end")))
-    )
-    # Requests are a saved list and the cube has one row per tier pair and
-    # load; AQE broadcasts whichever side turns out small.
-    matched = req.join(cube, cond, "inner")
+        & (F.col("_m_any") | F.coalesce(F.col("model_tier") == F.col("_m"), F.lit(False))))
+    wanted = req.join(pairs, selects, "inner")
+    in_dates = ((F.col("_start").isNull() | (F.col("ts_text") >= F.col("_start")))
+                & (F.col("_end").isNull() | (F.col("ts_text") <= F.col("_end"))))
+    matched = null_safe_join(wanted, cube, ["user_tier", "model_tier"]).where(in_dates)
     totals = matched.groupBy("request_id").agg(
         F.sum("rows").alias("total_conversations"),
         F.sum("cost_rows").alias("_cost_rows"),
