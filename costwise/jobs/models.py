@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from costwise.ml import high_cost, metrics, splits
 from costwise.operators import legacy, neighbors
-from costwise.session import read_table, work_dir
+from costwise.session import freeze, read_table, work_dir
 from costwise.sources.csv import read_csv_text, write_csv
 
 LABEL = "high_cost_flag"
@@ -106,7 +106,6 @@ def legacy_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 def _knn_parts(spark: SparkSession, data_dir: str):
     prepared, features = legacy.prepare_features(_sessions(spark, data_dir))
     split = splits.random_split(prepared, seed=42)
-    from costwise.session import freeze
     split = freeze(split.withColumn("_tid", F.monotonically_increasing_id()))
     return split, features
 

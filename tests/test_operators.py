@@ -157,7 +157,10 @@ def test_equal_tiers_fire_costliest_and_average_only(spark):
     assert found[0]["tier"] == 1 and found[1]["amount"] == 1.0
 
 
-def test_classification_report_and_auc_examples(spark):
+@pytest.mark.parametrize("small_table", [1_000_000, 0])
+def test_classification_report_and_auc_examples(spark, monkeypatch, small_table):
+    from costwise.ml import metrics
+    monkeypatch.setattr(metrics, "SMALL_SCORE_TABLE", small_table)
     labels, preds, scores = [1, 1, 0, 0, 0], [1, 0, 0, 0, 1], [0.9, 0.4, 0.1, 0.4, 0.6]
     df = spark.createDataFrame([(bool(a), bool(b), c) for a, b, c in zip(labels, preds, scores)],
                                "y boolean, p boolean, s double")
