@@ -264,3 +264,28 @@ def test_grouped_isolation_sample_finds_planted_outliers(spark, monkeypatch, bro
     for g in (1, 2):
         scores = {line: s for bg, line, s in got if bg == g}
         assert scores[9999] == max(scores.values())
+
+
+@pytest.mark.parametrize("width", [None, 0.05])
+def test_exact_neighbours_match_brute_force(spark, width):
+    import numpy as np
+    from costwise.operators.neighbors import knn_predict
+    rng = np.random.default_rng(3)
+    feats = ["a", "b", "c", "d", "i1", "i2"]
+
+    def rows(n, start):
+        x = rng.normal(size=(n, 4))
+        ind = rng.integers(0, 2, size=(n, 2)).astype(float)
+        y = rng.normal(size=n) * 10
+        return [(start + j, *map(float, x[j]), *map(float, ind[j]), float(y[j])) for j in range(n)]
+
+    schema = "_tid bigint, " + ", ".join(f"{f} double" for f in feats) + ", price double"
+    train, test = rows(300, 0), rows(60, 1000)
+    got = {r["_tid"]: r["predicted"] for r in knn_predict(
+        spark.createDataFrame(train, schema), spark.createDataFrame(test, schema), feats,
+        grid_dims=["a", "b", "c", "d"], width=width).collect()}
+    tr = np.array([r[1:7] for r in train])
+    ty = np.array([r[7] for r in train])
+    for r in test:
+        d = ((tr - np.array(r[1:7])) ** 2).sum(axis=1)
+        assert got[r[0]] == pytest.approx(ty[np.argsort(d)[:5]].mean(), rel=1e-9)
