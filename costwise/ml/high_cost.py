@@ -44,6 +44,9 @@ TREES = 100
 SEED = 42
 MAX_DEPTH = 12
 MAX_BINS = 64
+# Memory for split statistics per pass: more nodes are split per pass over
+# the data, so deep forests need fewer passes.
+NODE_STATS_MB = 1024
 
 
 @dataclass
@@ -75,7 +78,7 @@ def _pipeline(features: list[str], subset: str, weighted: bool) -> Pipeline:
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="_label", numTrees=TREES, seed=SEED,
         maxDepth=MAX_DEPTH, maxBins=MAX_BINS, featureSubsetStrategy=subset,
-        probabilityCol="probability")
+        probabilityCol="probability", maxMemoryInMB=NODE_STATS_MB, cacheNodeIds=True)
     if weighted:
         forest.setWeightCol("_weight")
     return Pipeline(stages=[assembler, forest])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costwise.functions.numeric import numeric_columns, ratio, zero_filled
+from costwise.functions.times import ntz_literal
 from costwise.operators.quantiles import exact_quantiles
 from costwise.session import freeze
 
@@ -45,7 +46,7 @@ def stamp_ingestion(df: DataFrame, at: dt.datetime | None = None,
                     column: str = "ingestion_timestamp") -> DataFrame:
     """Add one ingestion time for the whole batch, fixed once per run."""
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return df.withColumn(column, F.lit(at).cast("timestamp_ntz"))
+    return df.withColumn(column, ntz_literal(at))
 
 
 def unit_costs(df: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from costwise.functions.numeric import (EXACT_SUM_TYPE, exact_sum, nan_to_null,
                                         round_even, shortest_number)
 from costwise.functions.tiers import MODEL_TIER_CODES, USER_TIER_CODES
+from costwise.functions.times import ntz_literal
 from costwise.operators.ordering import null_safe_join
 
 COST = "total_cost_usd"
@@ -110,13 +111,13 @@ def filter_dates(df: DataFrame, start_date: str | None = None, end_date: str | N
     if start_date:
         day = _leading_date(start_date)
         if day is not None:
-            df = df.where(ts >= F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz"))
+            df = df.where(ts >= ntz_literal(day))
         df = df.where(timestamp_text(column) >= F.lit(start_date))
     if end_date:
         day = _leading_date(end_date)
         if day is not None:
             after = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
-            df = df.where(ts < F.lit(after).cast("timestamp_ntz"))
+            df = df.where(ts < ntz_literal(after))
         df = df.where(timestamp_text(column) <= F.lit(end_date))
     return df
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costwise.functions.times import ntz_literal
 from costwise.session import freeze
 from costwise.sources.csv import USAGE_FIELDS, cast_usage_lines
 from costwise.sources.store import (StoredTable, assign_ids, first_per_key, max_id,
@@ -47,7 +48,7 @@ def load_csv_lines(lines: DataFrame, table: StoredTable, load_id: str, loaded_at
     stored = table.read()
     new = new_conversations(first, stored)
     new = assign_ids(new, ORDER, max_id(stored))
-    table.append(new.withColumn("ingested_at", F.lit(loaded_at).cast("timestamp_ntz")), load_id)
+    table.append(new.withColumn("ingested_at", ntz_literal(loaded_at)), load_id)
     appended = (table.appended().where(F.col("load") == load_id).drop("load")
                 .join(new.select("convo_id", *ORDER), "convo_id"))
     inserted = appended.groupBy("source_file").agg(F.count(F.lit(1)).alias("inserted"))
