@@ -136,6 +136,7 @@ def train(metrics: DataFrame, model_path: str, refined: bool) -> TrainingResult:
     scored = scored.persist()
     report = classification_report(scored, LABEL, "_pred")
     auc, _, _ = roc_auc_value(scored, LABEL, "_p")
+    scored.unpersist()
     report = report.withColumn("roc_auc", F.lit(auc).cast("double"))
     return TrainingResult(report=report, model_path=model_path, model=model, test=test)
 

@@ -122,8 +122,18 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def new_conversations(candidates: DataFrame, known_keys: DataFrame, key: str = "convo_id") -> DataFrame:
-    """Candidates whose key is not among ``known_keys`` (a left anti-join)."""
-    return candidates.join(known_keys.select(key).distinct(), key, "left_anti")
+    """Candidates whose key is not among ``known_keys``.
+
+    The store is much larger than a load, and an anti-join can only
+    broadcast its right side, so the store is probed the other way round:
+    a semi-join keeps the stored keys that a candidate carries (the
+    candidates' keys are the side AQE can broadcast, so the store's key
+    column is scanned, not shuffled), and the candidates then drop the few
+    keys found.
+    """
+    candidate_keys = candidates.select(key).distinct()
+    found = known_keys.select(key).join(candidate_keys, key, "left_semi").distinct()
+    return candidates.join(found, key, "left_anti")
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], start_after: int | None,
