@@ -4,8 +4,8 @@ MLlib has no isolation forest, so it is assembled from DataFrame steps:
 
 1. **Sample.**  A bounded, repeatable, uniform pool of at most
    ``trees * sample_size`` rows per group, chosen by a seeded hash of the key
-   columns so it does not depend on partitioning: the smallest hashes for a
-   single group, a hash-threshold Bernoulli sample per group otherwise.
+   columns so it does not depend on partitioning: a hash-threshold sample at
+   rate 0.9 * pool / n, with no sort and no top-k merge in one place.
 2. **Fit.**  Each tree draws ``psi = min(sample_size, n)`` pool rows without
    replacement and splits on a random feature at a uniform point between the
    node's minimum and maximum, down to depth ``ceil(log2 psi)``.  With no
@@ -169,6 +169,16 @@ def _pool_order(key_columns: Sequence[str], seed: int) -> F.Column:
     return F.xxhash64(F.lit(seed), *[F.col(k) for k in key_columns])
 
 
+def _in_pool(n: F.Column, pool_size: int) -> F.Column:
+    """Seeded hash-threshold sample at rate 0.9 * pool_size / n, every row
+    when the group is no larger than the pool.  One filtering pass and no
+    sort; the sample exceeds pool_size only in a many-sigma event, and is
+    trimmed to it after collection."""
+    rate = F.least(F.lit(1.0), F.lit(0.9 * pool_size) / n)
+    unit = F.pmod(F.col("_h"), F.lit(1 << 30)).cast("double") / float(1 << 30)
+    return (n <= pool_size) | (unit < rate)
+
+
 def isolation_scores(df: DataFrame, key_columns: Sequence[str], by: Sequence[str] = (),
                      features: Sequence[str] = FEATURES, trees: int = 100,
                      sample_size: int = 256, seed: int = 42,
@@ -184,11 +194,9 @@ def isolation_scores(df: DataFrame, key_columns: Sequence[str], by: Sequence[str
     pool_size = trees * sample_size
     base = df.withColumns(feats).withColumn("_h", _pool_order(key_columns, seed))
     if not by:
-        pool = (base.select("_h", *fcols).orderBy("_h", *fcols).limit(pool_size)
-                .toPandas())
-        # A pool smaller than its cap holds every row, so its size is n; a full
-        # pool already exceeds the per-tree sample size, so n is not needed.
-        n = len(pool)
+        n = base.count()
+        pool = (base.where(_in_pool(F.lit(n), pool_size)).select("_h", *fcols).toPandas()
+                .sort_values(["_h", *fcols]).head(pool_size))
         forest = fit_forest(pool[fcols].to_numpy(dtype=np.float64), n, trees, sample_size, seed)
         shared = df.sparkSession.sparkContext.broadcast(forest)
 
@@ -204,15 +212,10 @@ def isolation_scores(df: DataFrame, key_columns: Sequence[str], by: Sequence[str
 def _grouped_scores(base: DataFrame, by: list[str], fcols: list[str], trees: int,
                     sample_size: int, seed: int, pool_size: int, score_col: str) -> DataFrame:
     sizes = freeze(base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")))
-    # Each group's pool is a seeded Bernoulli sample of its rows at rate
-    # 0.9 * pool_size / n (every row when the group is no larger than the
-    # pool): one filtering pass, no sort, and a group far larger than the
-    # pool still sends only about pool_size rows to its fitting task.
-    # Overshoot beyond pool_size is a many-sigma event, trimmed when fitting.
-    rate = F.least(F.lit(1.0), F.lit(0.9 * pool_size) / F.col("_n"))
-    unit = (F.pmod(F.col("_h"), F.lit(1 << 30)).cast("double") / float(1 << 30))
+    # A group far larger than the pool still sends only about pool_size rows
+    # to its fitting task.
     pool = (base.select(*by, "_h", *fcols).join(sizes, by)
-            .where((F.col("_n") <= pool_size) | (unit < rate)))
+            .where(_in_pool(F.col("_n"), pool_size)))
 
     forest_schema = T.StructType(
         [f for f in base.schema.fields if f.name in by]

@@ -254,16 +254,17 @@ def test_grouped_isolation_sample_finds_planted_outliers(spark, monkeypatch, bro
         rows.append((g, 9999, 5000, 80.0, 900.0))
     df = spark.createDataFrame(rows, "batch_id bigint, line_no bigint, tokens_5min bigint, "
                                      "total_cost_usd double, avg_tokens_per_msg double")
-    kwargs = dict(key_columns=("batch_id", "line_no"), by=["batch_id"], trees=20, sample_size=32)
-    a = isolation.isolation_scores(df.repartition(3), **kwargs)
-    b = isolation.isolation_scores(df.repartition(5), **kwargs)
-    key = ["batch_id", "line_no", "iso_score"]
-    got = sorted(map(tuple, a.select(*key).collect()))
-    assert got == sorted(map(tuple, b.select(*key).collect()))
-    assert all(0 < s <= 1 for _, _, s in got)
-    for g in (1, 2):
-        scores = {line: s for bg, line, s in got if bg == g}
-        assert scores[9999] == max(scores.values())
+    for by in (["batch_id"], []):
+        kwargs = dict(key_columns=("batch_id", "line_no"), by=by, trees=20, sample_size=32)
+        a = isolation.isolation_scores(df.repartition(3), **kwargs)
+        b = isolation.isolation_scores(df.repartition(5), **kwargs)
+        key = ["batch_id", "line_no", "iso_score"]
+        got = sorted(map(tuple, a.select(*key).collect()))
+        assert got == sorted(map(tuple, b.select(*key).collect()))
+        assert all(0 < s <= 1 for _, _, s in got)
+        for g in (1, 2):
+            scores = {line: s for bg, line, s in got if bg == g}
+            assert scores[9999] == max(scores.values())
 
 
 @pytest.mark.parametrize("width", [None, 0.05])
