@@ -290,3 +290,29 @@ def test_exact_neighbours_match_brute_force(spark, width):
     for r in test:
         d = ((tr - np.array(r[1:7])) ** 2).sum(axis=1)
         assert got[r[0]] == pytest.approx(ty[np.argsort(d)[:5]].mean(), rel=1e-9)
+
+
+def test_splits_match_brute_force_order(spark):
+    from costwise.ml import splits
+    rnd = random.Random(9)
+    rows = [(f"c{rnd.randint(0, 4000)}", rnd.random() < 0.1) for _ in range(6000)]
+    rows += [("copy", False)] * 300
+    df = spark.createDataFrame(rows, "convo_id string, flag boolean").repartition(7)
+    h = F.pmod(F.xxhash64(F.lit(42), F.col("convo_id"), F.col("flag")), F.lit(splits.HASH_SPACE))
+    hashed = sorted((r["_h"], r["convo_id"], r["flag"]) for r in df.withColumn("_h", h).collect())
+
+    def tested(out):
+        return sorted((r["convo_id"], r["flag"]) for r in out.where(F.col("part") == "test").collect())
+
+    k = math.ceil(len(rows) / 5)
+    assert tested(splits.random_split(df)) == sorted((c, f) for _, c, f in hashed[:k])
+    strat = splits.stratified_split(df, "flag")
+    counts = {True: sum(1 for _, f in rows if f), False: sum(1 for _, f in rows if not f)}
+    quota = {c: math.floor(n / 5) for c, n in counts.items()}
+    rest = k - sum(quota.values())
+    for c in sorted(counts, key=lambda c: (-(counts[c] / 5 - quota[c]), str(c)))[:rest]:
+        quota[c] += 1
+    expected = []
+    for c in (False, True):
+        expected += [(cid, f) for _, cid, f in [x for x in hashed if x[2] == c][:quota[c]]]
+    assert tested(strat) == sorted(expected)
