@@ -7,9 +7,9 @@ numbers rows inside each partition with ``monotonically_increasing_id`` and
 adds the counts of earlier partitions of the same group.  Only one small
 table of (partition, group) counts is ever ordered as a whole.
 
-Everything that needs a global or per-group order builds on this: exact
-percentiles, lag and rolling frames, gap-free id assignment and seeded
-splits.
+Everything that needs a global or per-group order builds on this: lag and
+rolling frames, gap-free id assignment, the few rows next to a split's hash
+threshold, and exact percentiles that cannot be settled by aggregation.
 """
 
 from __future__ import annotations
