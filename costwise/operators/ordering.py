@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from costwise.session import freeze
 
 _LOCAL_MASK = (1 << 33) - 1
-BLOCK_PREFIX = "_blk_"
 
 
 def _target_partitions(df: DataFrame) -> int:
@@ -63,35 +62,35 @@ def positions(df: DataFrame, order: Sequence[str | Column], by: Sequence[str] =
     ranked = (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_rid"), 33))
-        .withColumn("_loc", F.col("_rid").bitwiseAND(F.lit(_LOCAL_MASK)))
-        .drop("_rid")
+        .withColumn("__p_rid", F.monotonically_increasing_id())
+        .withColumn("__p_pid", F.shiftright(F.col("__p_rid"), 33))
+        .withColumn("__p_loc", F.col("__p_rid").bitwiseAND(F.lit(_LOCAL_MASK)))
+        .drop("__p_rid")
     )
     ranked = freeze(ranked)
 
-    blocks = ranked.groupBy("_pid", *by).agg(
-        F.min("_loc").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    blocks = ranked.groupBy("__p_pid", *by).agg(
+        F.min("__p_loc").alias("__p_first"), F.count(F.lit(1)).alias("__p_cnt"))
     if by:
-        w_prev = Window.partitionBy(*by).orderBy("_pid").rowsBetween(
+        w_prev = Window.partitionBy(*by).orderBy("__p_pid").rowsBetween(
             Window.unboundedPreceding, -1)
         w_all = Window.partitionBy(*by)
     else:
         # At most one row per partition: ordering this table is cheap.
-        w_prev = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        w_prev = Window.orderBy("__p_pid").rowsBetween(Window.unboundedPreceding, -1)
         w_all = Window.partitionBy(F.lit(0))
-    blocks = blocks.withColumn("_off", F.coalesce(F.sum("_cnt").over(w_prev), F.lit(0)))
+    blocks = blocks.withColumn("__p_off", F.coalesce(F.sum("__p_cnt").over(w_prev), F.lit(0)))
     if size_col:
-        blocks = blocks.withColumn(size_col, F.sum("_cnt").over(w_all))
-    blocks = blocks.drop("_cnt")
+        blocks = blocks.withColumn(size_col, F.sum("__p_cnt").over(w_all))
+    blocks = blocks.drop("__p_cnt")
     if by:
         # One row per (partition, group); AQE broadcasts it when it is small,
         # and a hot group is spread over many partition keys otherwise.
-        out = null_safe_join(ranked, blocks, ["_pid", *by])
+        out = null_safe_join(ranked, blocks, ["__p_pid", *by])
     else:
-        out = ranked.join(F.broadcast(blocks), "_pid")
-    out = out.withColumn(pos_col, F.col("_off") + F.col("_loc") - F.col("_first"))
-    return out.drop("_pid", "_loc", "_first", "_off")
+        out = ranked.join(F.broadcast(blocks), "__p_pid")
+    out = out.withColumn(pos_col, F.col("__p_off") + F.col("__p_loc") - F.col("__p_first"))
+    return out.drop("__p_pid", "__p_loc", "__p_first", "__p_off")
 
 
 def framed(df: DataFrame, pos_col: str, by: Sequence[str], lookback: int,
