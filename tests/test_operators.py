@@ -316,3 +316,26 @@ def test_splits_match_brute_force_order(spark):
     for c in (False, True):
         expected += [(cid, f) for _, cid, f in [x for x in hashed if x[2] == c][:quota[c]]]
     assert tested(strat) == sorted(expected)
+
+
+def test_approximate_neighbours_cover_every_row(spark):
+    import numpy as np
+    from costwise.operators.neighbors import approx_knn_predict, knn_predict
+    rng = np.random.default_rng(4)
+    feats = ["a", "b", "c", "d"]
+    schema = "_tid bigint, " + ", ".join(f"{f} double" for f in feats) + ", price double"
+
+    def rows(n, start):
+        x = rng.normal(size=(n, 4))
+        return [(start + j, *map(float, x[j]), float(x[j].sum() * 3 + rng.normal())) for j in range(n)]
+
+    train = spark.createDataFrame(rows(400, 0), schema)
+    test = spark.createDataFrame(rows(80, 1000) + [(2000, 40.0, 40.0, 40.0, 40.0, 0.0)], schema)
+    approx = {r["_tid"]: r["predicted"] for r in approx_knn_predict(train, test, feats).collect()}
+    exact = {r["_tid"]: r["predicted"] for r in knn_predict(train, test, feats, grid_dims=feats).collect()}
+    assert set(approx) == set(exact) == set(range(1000, 1080)) | {2000}
+    assert approx[2000] == pytest.approx(exact[2000])
+    truth = {r["_tid"]: r["price"] for r in test.collect()}
+    def rmse(pred):
+        return math.sqrt(sum((pred[t] - truth[t]) ** 2 for t in range(1000, 1080)) / 80)
+    assert rmse(approx) <= 1.5 * rmse(exact)
