@@ -141,7 +141,7 @@ def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("outlier_count").cast("bigint").alias("outlier_count"))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# SQL (DuckDB dialect, tables registered as views by name) stating
 # what the jobs above return; tests compare the jobs with them.
 
 def _filled(column: str, double: bool = False) -> str:

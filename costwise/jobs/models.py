@@ -144,7 +144,7 @@ def legacy_price_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.regression_metrics(scored, "price", "predicted")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# SQL (DuckDB dialect, tables registered as views by name) stating
 # what the jobs above return; tests compare the jobs with them.
 
 FIXED_PREDICTION_REPORT_SQL = """

@@ -161,7 +161,7 @@ def account_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
                                          by=["account_id"])
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# SQL (DuckDB dialect, tables registered as views by name) stating
 # what the jobs above return; tests compare the jobs with them.  Money sums
 # go through DECIMAL(38,18), as the jobs' exact sums do.
 

@@ -1,5 +1,5 @@
 """Loads, streams and models: reruns add nothing, restarts emit once, the
-isolation forest meets its contract, saved models score identically."""
+isolation forest flags what it promises, saved models score identically."""
 
 import os
 import uuid
@@ -23,7 +23,7 @@ def events(spark, sf001):
     return read_table(spark, sf001, "usage_events")
 
 
-def test_isolation_forest_contract(spark, events):
+def test_isolation_forest_flags_five_percent(spark, events):
     out = isolation.isolation_flags(enrichment.fill_missing(events), ("batch_id", "line_no"))
     pdf = out.select("total_cost_usd", "iso_score", "iso_anomaly_flag").toPandas()
     n = len(pdf)
