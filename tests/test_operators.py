@@ -200,6 +200,7 @@ def test_csv_fields_cast_strictly(spark):
     fields = ["msg_count_5min", "tokens_5min", "avg_tokens_per_msg", "model_tier", "user_tier",
               "total_cost_usd", "msg_count_5min_norm", "tokens_5min_norm", "avg_tokens_per_msg_norm",
               "model_tier_norm", "user_tier_norm"]
+    # Field texts made up for the test, including deliberately faulty ones.
     good = ["2", " 245 ", "1e2", "+3", "-1", "nan", "inf", ".5", "0.1", "1.", "  7  "]
     bad_int = ["12.0"] + good[1:]
     bad_double = good[:2] + ["NA"] + good[3:]
