@@ -129,3 +129,18 @@ def test_table_setup_creates_only_when_absent(spark, sf001):
     existing = store.ensure_usage_table(spark, name + "x",
                                         os.path.join(sf001, "stored_usage.parquet"))
     assert existing.count() == read_table(spark, sf001, "stored_usage").count()
+
+
+def test_approximate_quantiles_stay_within_rank_bound(spark, sf001, events):
+    row = batch.approx_cost_quantiles(spark, sf001).first()
+    costs = np.array([r[0] for r in events.select("total_cost_usd").collect()
+                      if r[0] is not None and not np.isnan(r[0])])
+    n = len(costs)
+    for name, p in [("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p95", 0.95), ("p99", 0.99)]:
+        v = row[name]
+        assert v in set(costs)
+        assert (costs <= v).sum() >= (p - 0.001) * n
+        assert (costs >= v).sum() >= (1 - p - 0.001) * n
+    out = batch.approx_iqr_outliers(spark, sf001).first()
+    outside = ((costs < out["lower"]) | (costs > out["upper"])).sum()
+    assert out["outlier_count"] == outside
