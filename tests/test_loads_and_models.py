@@ -144,3 +144,17 @@ def test_approximate_quantiles_stay_within_rank_bound(spark, sf001, events):
     out = batch.approx_iqr_outliers(spark, sf001).first()
     outside = ((costs < out["lower"]) | (costs > out["upper"])).sum()
     assert out["outlier_count"] == outside
+
+
+def test_csv_sink_round_trips_exactly(spark, sf001):
+    from costwise.operators.legacy import drop_incomplete
+    kept = drop_incomplete(read_table(spark, sf001, "legacy_sessions"))
+    back = models.csv_sink(spark, sf001)
+    types = {f.name: f.dataType.simpleString() for f in kept.schema.fields}
+
+    def parse(r):
+        return tuple(float(r[c]) if types[c] == "double" else int(r[c]) if types[c] == "bigint"
+                     else r[c] for c in kept.columns)
+
+    original = sorted(map(tuple, kept.collect()), key=repr)
+    assert sorted((parse(r) for r in back.collect()), key=repr) == original
