@@ -158,3 +158,28 @@ def test_csv_sink_round_trips_exactly(spark, sf001):
 
     original = sorted(map(tuple, kept.collect()), key=repr)
     assert sorted((parse(r) for r in back.collect()), key=repr) == original
+
+
+def test_monthly_stream_restart_counts_each_row_once(spark, sf001, events, tmp_path):
+    from costwise.operators.timeseries import monthly_cost_trend
+    from costwise.streaming.monthly import monthly_stream
+    landing = str(tmp_path / "landing_monthly")
+    batches = [r[0] for r in events.select("batch_id").distinct().orderBy("batch_id").collect()]
+
+    def land(b):
+        events.where(F.col("batch_id") == b).write.parquet(f"{landing}/b{b:05d}")
+
+    def source():
+        return (spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", "true").parquet(landing))
+
+    root = work_dir(spark, "test_monthly_stream")
+    land(batches[0])
+    monthly_stream(source(), f"{root}/out", f"{root}/ckpt")
+    for b in batches[1:]:
+        land(b)
+    restarted = monthly_stream(source(), f"{root}/out", f"{root}/ckpt")
+    again = monthly_stream(source(), f"{root}/out", f"{root}/ckpt")
+    expected = sorted(map(tuple, monthly_cost_trend(events).collect()))
+    assert sorted(map(tuple, restarted.collect())) == expected
+    assert sorted(map(tuple, again.collect())) == expected
