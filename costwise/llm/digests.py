@@ -1,6 +1,6 @@
 """Document fingerprints as quartile bucket digests.
 
-Every three neighbouring bytes of a text are hashed into one of 256 buckets.
+Triplets of every second byte of a text are hashed into one of 256 buckets.
 The digest says for each bucket in which quartile of all bucket counts its
 count lies (two bits), and how long the text is.  Digests of texts that share
 much agree in most buckets.
@@ -22,9 +22,9 @@ _LENGTH_STEP = np.log(1.1)
 def _bucket_counts(raw: np.ndarray) -> np.ndarray:
     """How many byte triplets fall into each bucket, counted in chunks of bounded memory."""
     counts = np.zeros(_BUCKETS, np.int64)
-    for at in range(0, max(len(raw) - 2, 0), _CHUNK):
-        part = raw[at:at + _CHUNK + 2].astype(np.uint32)
-        packed = part[:-2] << 16 | part[1:-1] << 8 | part[2:]
+    for at in range(0, max(len(raw) - 4, 0), _CHUNK):
+        part = raw[at:at + _CHUNK + 4].astype(np.uint32)
+        packed = part[:-4] << 16 | part[2:-2] << 8 | part[4:]
         counts += np.bincount((packed * np.uint32(2654435761)) >> 24, minlength=_BUCKETS)
     return counts
 

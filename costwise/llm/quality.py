@@ -79,7 +79,9 @@ def _word_vectors(sample: DataFrame, size: int, reach: int = 2) -> tuple[dict[st
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = sum((_counts(t) for t in batch["text"]), Counter())
+            found = Counter()
+            for text in batch["text"]:
+                found.update(_TOKEN.findall(text or ""))
             yield pd.DataFrame({"token": list(found), "n": list(found.values())})
 
     frequent = (sample.select("text").mapInPandas(count, "token string, n long")
