@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
@@ -63,9 +63,13 @@ class QualityNetwork:
         other = [weight[rows == rare].sum(), np.sqrt((mean_index ** 2).sum()), np.log1p(total)]
         return np.concatenate([weight @ self.vectors[rows], other])
 
+    def scaled(self, pooled: np.ndarray) -> np.ndarray:
+        """Network inputs; what lies far outside the training texts is pulled in."""
+        return np.clip((pooled - self.center) / self.scale, -5, 5)
+
     def logits(self, pooled: np.ndarray) -> np.ndarray:
         inner, offset, outer, bias = self.layers
-        hidden = np.maximum((pooled - self.center) / self.scale @ inner + offset, 0)
+        hidden = np.maximum(self.scaled(pooled) @ inner + offset, 0)
         return hidden @ outer + bias
 
     def score(self, text: str | None) -> float:
@@ -102,7 +106,7 @@ def _word_vectors(sample: DataFrame, size: int, reach: int = 2) -> tuple[dict[st
                         at = rows[own] >= 0
                         np.add.at(total, (rows[own][at], place[near][at]), sign[near][at])
         used = np.flatnonzero(np.abs(total).sum(axis=1))
-        yield pd.DataFrame({"row": used, "vector": list(total[used])})
+        yield pd.DataFrame({"row": used, "vector": pd.Series(list(total[used]), dtype=object)})
 
     sums = F.array(*[F.sum(F.col("vector")[d]) for d in range(_DIMENSIONS)])
     vectors = np.zeros((len(words) + 1, _DIMENSIONS))
@@ -155,17 +159,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, voca
     blank = QualityNetwork(words, vectors, np.zeros(width), np.ones(width),
                            (np.zeros((width, 1)), np.zeros(1), np.zeros(1), 0.0))
     shared = ship(sample.sparkSession, blank)
-    pool = F.pandas_udf(lambda texts: pd.Series([shared().pooled(t) for t in texts]), "array<double>")
+    pool = F.pandas_udf(lambda texts: pd.Series([shared().pooled(t) for t in texts], dtype=object), "array<double>")
     rows = sample.select("doc_id", "label", pool("text").alias("x")).orderBy("doc_id").collect()
     if not rows:
         return blank
     x, y = np.array([r["x"] for r in rows]), np.array([r["label"] for r in rows], float)
     held = np.arange(len(x)) % 5 == 4
-    center, scale = x[~held].mean(axis=0), x[~held].std(axis=0) + 1e-3
-    layers = _train((x[~held] - center) / scale, y[~held], hidden, epochs, seed)
-    fitted = QualityNetwork(words, vectors, center, scale, layers)
-    warmth = _temperature(fitted.logits(x[held]), y[held]) if held.any() else 1.0
-    return QualityNetwork(words, vectors, center, scale, layers, warmth)
+    center, scale = x[~held].mean(axis=0), np.maximum(x[~held].std(axis=0), 0.02)
+    fitted = replace(blank, center=center, scale=scale)
+    fitted = replace(fitted, layers=_train(fitted.scaled(x[~held]), y[~held], hidden, epochs, seed))
+    return replace(fitted, temperature=_temperature(fitted.logits(x[held]), y[held]) if held.any() else 1.0)
 
 
 def score_quality(docs: DataFrame, network: QualityNetwork, column: str = "score") -> DataFrame:

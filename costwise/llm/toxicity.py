@@ -102,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max
     none, every text gets the share of label 1 as its score (0 without labels).
     """
     hashes = F.pandas_udf(
-        lambda texts: pd.Series([list(hashed_terms(t)) for t in texts]), "array<long>")
+        lambda texts: pd.Series([list(hashed_terms(t)) for t in texts], dtype=object), "array<long>")
     sample = freeze(labelled_texts(docs, labels, "toxic", max_rows)
                     .select("doc_id", "label", hashes("text").alias("terms")))
     chosen = {term: row for row, term in enumerate(_telling_terms(sample, max_terms, min_chi2))}
