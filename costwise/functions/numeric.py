@@ -63,10 +63,6 @@ def exact_sum(c: str | Column) -> Column:
     return F.sum(nan_to_null(col(c)).cast(EXACT_SUM_TYPE))
 
 
-def exact_sum_or_zero(c: str | Column) -> Column:
-    return F.coalesce(exact_sum(c), F.lit(0).cast(EXACT_SUM_TYPE))
-
-
 def plain_number(c: str | Column, scale: int = 10) -> Column:
     """A double written in plain decimal form, never with an exponent.
 

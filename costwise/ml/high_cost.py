@@ -172,7 +172,3 @@ def round_trip(metrics: DataFrame, model_path: str) -> DataFrame:
     fitted = positive_probability(model, apply_tier_dictionary(metrics, dictionary), "probability_fitted")
     both = positive_probability(loaded, fitted, "probability_loaded")
     return both.select("convo_id", "ingestion_timestamp", "probability_fitted", "probability_loaded")
-
-
-def model_dir(base: str, name: str) -> str:
-    return os.path.join(base, name) if "://" not in base else f"{base.rstrip('/')}/{name}"

@@ -68,32 +68,32 @@ def findings(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     skew_ratio = round_even(F.try_divide(mx, avg), 1)
     top_avg = round_even(top["avg_cost"], 4)
 
+    def percent(part: F.Column, whole: F.Column) -> F.Column:
+        return F.concat(plain_number(round_even(F.try_divide(part * 100.0, whole), 1)), F.lit(" %"))
+
+    def sentence(*parts: F.Column | str) -> F.Column:
+        return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
+
+    total, outliers = F.col("total_rows"), F.col("outlier_count")
+    largest = F.element_at(F.filter(tiers, lambda t: t["total_cost"] == tier_max), 1)
     rules = F.array(
         F.when((avg > 0) & (mx > SKEW_FACTOR * avg), _finding(
             "skew", amount=mx, ratio=skew_ratio,
-            text=F.concat(F.lit("Costs are skewed to the right: the maximum cost ("), _money(mx),
-                          F.lit(") is "), plain_number(skew_ratio),
-                          F.lit(" times the average, so bursts of usage drive the peaks.")))),
-        F.when(F.col("outlier_count") > 0, _finding(
-            "outliers", amount=F.col("outlier_count"),
-            text=F.concat(F.col("outlier_count").cast("string"),
-                          F.lit(" conversations lie outside the interquartile cost fences; "
-                                "rare outliers can still move monthly spend.")))),
+            text=sentence("One conversation took ", _money(mx), ", as much as ", plain_number(skew_ratio), " ordinary ones."))),
+        F.when(outliers > 0, _finding(
+            "outliers", amount=outliers,
+            text=sentence(percent(outliers, total), " of all conversations (", outliers.cast("string"), ") fall outside the usual range of ",
+                          _money(F.col("cost_iqr_lower")), " to ", _money(F.col("cost_iqr_upper")), "."))),
         F.when(F.size(tiers) > 0, _finding(
             "costliest_tier", tier=top["user_tier"], amount=top_avg,
-            text=F.concat(F.lit("User tier "), top["user_tier"].cast("string"),
-                          F.lit(" has the highest average cost ("), _money(top_avg),
-                          F.lit(" per conversation).")))),
+            text=sentence("Serving tier ", top["user_tier"].cast("string"), " is dearest, at ", _money(top_avg), " a conversation."))),
         F.when((tier_sum > 0) & (tier_max / tier_sum > CONCENTRATION_SHARE), _finding(
             "concentration",
-            text=F.lit("Cost is concentrated in a single user tier, so shifts in that "
-                       "segment's behaviour move the total."))),
+            text=sentence("Tier ", largest["user_tier"].cast("string"), " alone accounts for ", percent(tier_max, tier_sum), " of the bill."))),
         _finding("average_cost", amount=avg,
-                 text=F.concat(F.lit("The average cost per conversation is "), _money(avg),
-                               F.lit("; watch token use to protect margins at scale."))),
+                 text=sentence("Over ", total.cast("string"), " conversations the mean is ", _money(avg), ".")),
     )
-    empty = F.array(_finding("empty", text=F.lit(
-        "The table is empty, so there are no findings.")))
+    empty = F.array(_finding("empty", text=F.lit("Nothing stored yet: 0 conversations.")))
     fired = F.when(F.col("total_rows") == 0, empty).otherwise(F.filter(rules, lambda r: r.isNotNull()))
     return summary.select(*by, F.posexplode(fired).alias("_p", "_f")).select(
         *by, (F.col("_p") + 1).cast("int").alias("position"),
@@ -113,33 +113,26 @@ def numbered_report(found: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                           F.array_join(numbered, "\n\n").alias("report"))
 
 
-def summary_prompt(summary: DataFrame) -> DataFrame:
-    """A prompt asking for five executive insights, stating the summary's facts
-    and one block per user tier; plus tier_count."""
+def summary_prompt(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each summary row, a prompt that asks for five insights: the figures
+    as ``name = value`` lines, a table with a line per user tier, then the task.
+    Group keys in ``by`` are kept; ``tier_count`` is the number of tier lines."""
     tiers = F.col("tier_distribution")
-    blocks = F.transform(tiers, lambda t: F.concat(
-        F.lit("\nUser tier "), t["user_tier"].cast("string"), F.lit(":\n"),
-        F.lit("- Conversations: "), t["count"].cast("string"), F.lit("\n"),
-        F.lit("- Average cost: "), _money(round_even(t["avg_cost"], 4)), F.lit("\n"),
-        F.lit("- Total cost: "), _money(round_even(t["total_cost"], 2)), F.lit("\n")))
-
-    def fact(label: str, value: F.Column) -> F.Column:
-        return F.concat(F.lit(f"- {label}: "), F.coalesce(value, F.lit("n/a")), F.lit("\n"))
-
-    prompt = F.concat(
-        F.lit("You are advising the finance team of a chatbot service.\n\n"
-              "Usage overview:\n"),
-        fact("Conversations", F.col("total_rows").cast("string")),
-        fact("Average cost per conversation", _money(F.col("avg_cost"))),
-        fact("Highest cost", _money(F.col("max_cost"))),
-        fact("Lowest cost", _money(F.col("min_cost"))),
-        fact("Outliers outside the interquartile fences", F.col("outlier_count").cast("string")),
-        fact("Interquartile cost fences", F.concat(
-            F.lit("from "), plain_number(F.col("cost_iqr_lower")), F.lit(" to "),
-            plain_number(F.col("cost_iqr_upper")))),
-        F.lit("\nBreakdown by user tier:\n"),
-        F.array_join(blocks, ""),
-        F.lit("\nGive five executive-level insights on the cost drivers, the risk "
-              "patterns and the business implications."),
-    )
-    return summary.select(prompt.alias("prompt"), F.size(tiers).cast("int").alias("tier_count"))
+
+    def row(*cells: F.Column) -> F.Column:
+        return F.concat_ws(" | ", *[F.coalesce(c, F.lit("-")) for c in cells])
+
+    figures = [("conversations", F.col("total_rows").cast("string")), ("mean_usd", plain_number(F.col("avg_cost"))),
+               ("max_usd", plain_number(F.col("max_cost"))), ("min_usd", plain_number(F.col("min_cost"))),
+               ("iqr_outliers", F.col("outlier_count").cast("string")),
+               ("iqr_lower_usd", plain_number(F.col("cost_iqr_lower"))), ("iqr_upper_usd", plain_number(F.col("cost_iqr_upper")))]
+    lines = F.transform(tiers, lambda t: row(
+        t["user_tier"].cast("string"), t["count"].cast("string"),
+        plain_number(round_even(t["avg_cost"], 4)), plain_number(round_even(t["total_cost"], 2))))
+    prompt = F.concat_ws(
+        "\n", F.lit("Chatbot spending, from the stored usage table."),
+        *[F.concat(F.lit(f"{name} = "), F.coalesce(value, F.lit("-"))) for name, value in figures],
+        F.lit("user_tier | conversations | mean_usd | total_usd"), lines,
+        F.lit("Task: name five insights for management. Say what drives the cost, where risks lie "
+              "and what follows for the business."))
+    return summary.select(*by, prompt.alias("prompt"), F.size(tiers).cast("int").alias("tier_count"))

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from costwise.functions.numeric import zero_filled
 from costwise.session import freeze
+from costwise.operators.ordering import null_safe_join
 from costwise.operators.quantiles import exact_quantiles
 
 FEATURES = ("tokens_5min", "total_cost_usd", "avg_tokens_per_msg")
@@ -214,7 +215,7 @@ def _grouped_scores(base: DataFrame, by: list[str], fcols: list[str], trees: int
     sizes = freeze(base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")))
     # A group far larger than the pool still sends only about pool_size rows
     # to its fitting task.
-    pool = (base.select(*by, "_h", *fcols).join(sizes, by)
+    pool = (null_safe_join(base.select(*by, "_h", *fcols), sizes, by)
             .where(_in_pool(F.col("_n"), pool_size)))
 
     forest_schema = T.StructType(
@@ -266,12 +267,13 @@ def _cogrouped_scores(base: DataFrame, forests: DataFrame, sizes: DataFrame, by:
     """Score by co-grouping row chunks with their group's forest, for more
     forests than fit in one broadcast; a hot group is split into chunks."""
     chunks = sizes.withColumn("_chunks", F.greatest(F.lit(1), F.ceil(F.col("_n") / CHUNK_ROWS)))
-    rows = (base.join(chunks.select(*by, "_chunks"), by)
+    group = F.to_json(F.struct(*by))  # a text, so that null keys meet their forest too
+    rows = (null_safe_join(base, chunks.select(*by, "_chunks"), by)
             .withColumn("_chunk", F.pmod(F.col("_h"), F.col("_chunks")).cast("int"))
-            .drop("_chunks"))
-    forest_chunks = (forests.join(chunks.select(*by, "_chunks"), by)
+            .withColumn("_key", group).drop("_chunks"))
+    forest_chunks = (null_safe_join(forests, chunks.select(*by, "_chunks"), by)
                      .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks").cast("int") - 1)))
-                     .drop("_chunks"))
+                     .withColumn("_key", group).drop("_chunks"))
 
     out_schema = T.StructType(rows.schema.fields + [T.StructField(score_col, T.DoubleType())])
 
@@ -284,10 +286,10 @@ def _cogrouped_scores(base: DataFrame, forests: DataFrame, sizes: DataFrame, by:
         part[score_col] = score_rows(forest, x)
         return part
 
-    keys = [*by, "_chunk"]
+    keys = ["_key", "_chunk"]
     scored = rows.groupBy(*keys).cogroup(forest_chunks.groupBy(*keys)).applyInPandas(
         score_chunk, out_schema)
-    return scored.drop("_h", "_chunk", *fcols)
+    return scored.drop("_h", "_chunk", "_key", *fcols)
 
 
 def isolation_flags(df: DataFrame, key_columns: Sequence[str], by: Sequence[str] = (),

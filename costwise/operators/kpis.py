@@ -23,7 +23,6 @@ from costwise.operators.ordering import null_safe_join
 
 COST = "total_cost_usd"
 # How ingestion times are written when compared with text date bounds.
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 BREAKDOWN_ROW = T.StructType([
     T.StructField("model_tier", T.LongType()),
@@ -84,7 +83,9 @@ def filter_tiers(df: DataFrame, user_tier: str | int | None = None,
 
 
 def timestamp_text(column: str) -> F.Column:
-    return F.date_format(F.col(column), TIMESTAMP_TEXT)
+    """'YYYY-MM-DD HH:MM:SS.ffffff' as the clock shows it; naive times pass no time zone."""
+    text = F.col(column).cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
 def _leading_date(bound: str) -> dt.date | None:

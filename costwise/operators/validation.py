@@ -41,7 +41,7 @@ def missing_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
 def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> None:
     missing = missing_columns(df, required)
     if missing:
-        raise ValidationError(f"Missing required columns: {missing}")
+        raise ValidationError(f"columns: {len(missing)} of {len(required)} absent ({', '.join(missing)})")
 
 
 def _count_if(cond: F.Column) -> F.Column:
@@ -106,9 +106,6 @@ def validate(df: DataFrame) -> None:
     """Raise ``ValidationError`` at the first failing check of a whole batch."""
     require_columns(df)
     row = df.agg(*violation_counts()).first()
-    if row["negative_tokens"]:
-        raise ValidationError("Negative token values detected.")
-    if row["negative_cost"]:
-        raise ValidationError("Negative cost values detected.")
-    if row["null_keys"]:
-        raise ValidationError("Null conversation IDs detected.")
+    for check, violations in row.asDict().items():
+        if violations:
+            raise ValidationError(f"{check}: {violations} rows")

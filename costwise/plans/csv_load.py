@@ -47,11 +47,9 @@ def load_csv_lines(lines: DataFrame, table: StoredTable, load_id: str, loaded_at
     first = first_per_key(accepted.select(*ORDER, *USAGE_FIELDS), "convo_id", ORDER)
     stored = table.read()
     new = new_conversations(first, stored)
-    new = assign_ids(new, ORDER, max_id(stored))
+    new = freeze(assign_ids(new, ORDER, max_id(stored)))
     table.append(new.withColumn("ingested_at", ntz_literal(loaded_at)), load_id)
-    appended = (table.appended().where(F.col("load") == load_id).drop("load")
-                .join(new.select("convo_id", *ORDER), "convo_id"))
-    inserted = appended.groupBy("source_file").agg(F.count(F.lit(1)).alias("inserted"))
+    inserted = new.groupBy("source_file").agg(F.count(F.lit(1)).alias("inserted"))
     files = (typed.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines_read"))
              .join(inserted, "source_file", "left")
              .join(rejections.withColumnRenamed("line_no", "failed_line")
@@ -64,4 +62,4 @@ def load_csv_lines(lines: DataFrame, table: StoredTable, load_id: str, loaded_at
                      "failed_line", "failed_column")
              .orderBy("source_file"))
     out_cols = ["id", *USAGE_FIELDS, *ORDER]
-    return CsvLoadResult(appended=appended.select(*out_cols), files=files, rejections=rejections)
+    return CsvLoadResult(appended=new.select(*out_cols), files=files, rejections=rejections)

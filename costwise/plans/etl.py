@@ -93,15 +93,13 @@ def run_usage_etl(events: DataFrame, tables: UsageTables, load_id: str, seed: in
 
     raw_now = tables.raw.read()
     new_raw = new_conversations(candidates, raw_now)
-    new_raw = assign_ids(new_raw, ["batch_id", "line_no"], max_id(raw_now))
+    new_raw = freeze(assign_ids(new_raw, ["batch_id", "line_no"], max_id(raw_now)))
     tables.raw.append(new_raw.withColumn("ingested_at", F.col("ingestion_timestamp")), load_id)
 
     new_enriched = new_conversations(candidates, tables.enriched.read())
     tables.enriched.append(new_enriched, load_id)
 
-    inserted = (tables.raw.appended().where(F.col("load") == load_id)
-                .join(candidates.select("convo_id", "batch_id"), "convo_id")
-                .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_inserted")))
+    inserted = (new_raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_inserted")))
     flags = enriched.groupBy("batch_id").agg(
         F.count_if("high_cost_flag").alias("high_cost_count"),
         F.count_if("iso_anomaly_flag").alias("iso_anomaly_count"))

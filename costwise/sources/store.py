@@ -2,13 +2,14 @@
 tables, in-place replacement, and idempotent appends of new conversations.
 
 A stored table here is a base snapshot (read-only to this library) plus the
-loads this library appends, each load written to its own sub-folder.  A
-retried load overwrites its own sub-folder only, so a lost executor or a
-restarted job never leaves half a load behind and never duplicates one.
+loads this library appends, each load written to its own sub-folder.  Spark
+commits a write's files together, and a load leaves out conversations that are
+stored, so a restarted or repeated job adds exactly what is missing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,19 +57,35 @@ def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> Dat
     return spark.sql(text)
 
 
-def replace_table(spark: SparkSession, path: str, staging: str, transform=None) -> DataFrame:
-    """Replace the parquet table at ``path`` with ``transform`` of its own rows.
+def _newest_version(spark: SparkSession, root: str) -> tuple[int, str]:
+    newest = spark.read.parquet(f"{root}/versions").orderBy(F.desc("version")).first()
+    return newest["version"], f"{root}/{newest['folder']}"
 
-    The new rows are first written to ``staging`` (the input is the target,
-    so it cannot be read while it is overwritten); a failure before the final
-    write leaves the old table whole, and one during it leaves the complete
-    new rows in ``staging``.
+
+def read_version(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of the replaceable table at ``root``."""
+    return spark.read.parquet(_newest_version(spark, root)[1])
+
+
+def write_version(rows: DataFrame, root: str, version: int = 1) -> DataFrame:
+    """Write ``rows`` as a version of the table at ``root``, then name it in the
+    list of versions.
+
+    Adding the name is the last and only step that readers notice, so a write
+    that stops anywhere before it leaves the version before complete in place.
     """
-    current = spark.read.parquet(path)
-    new = transform(current) if transform else current
-    new.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    spark, folder = rows.sparkSession, f"data-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(f"{root}/{folder}")
+    (spark.createDataFrame([(version, folder)], "version long, folder string").coalesce(1)
+     .write.mode("append").parquet(f"{root}/versions"))
+    return read_version(spark, root)
+
+
+def replace_table(spark: SparkSession, root: str, transform=None) -> DataFrame:
+    """Replace the table at ``root`` with ``transform`` of its own rows, schema included."""
+    version, folder = _newest_version(spark, root)
+    current = spark.read.parquet(folder)
+    return write_version(transform(current) if transform else current, root, version + 1)
 
 
 class StoredTable:
@@ -104,9 +121,10 @@ class StoredTable:
         return out
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        """Write one load; rerunning the same load replaces it whole."""
+        """Add rows to a load.  Rows it already holds are never replaced: a caller
+        leaves out what is stored, so repeating a load adds only what is missing."""
         cols = [f.name for f in self.schema.fields]
-        rows.select(*cols).write.mode("overwrite").parquet(f"{self.append_dir}/load={load_id}")
+        rows.select(*cols).write.mode("append").parquet(f"{self.append_dir}/load={load_id}")
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

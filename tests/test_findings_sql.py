@@ -65,6 +65,13 @@ def test_prompt_states_the_summary(spark, sf001):
     summary = reports.structured_summary(spark, sf001).first()
     prompt = reports.summary_prompts(spark, sf001).first()
     assert prompt["tier_count"] == len(summary["tier_distribution"])
-    assert str(summary["total_rows"]) in prompt["prompt"]
+    lines = prompt["prompt"].split("\n")
+    figures = dict(line.split(" = ") for line in lines if " = " in line)
+    names = {"conversations": "total_rows", "mean_usd": "avg_cost", "max_usd": "max_cost", "min_usd": "min_cost",
+             "iqr_outliers": "outlier_count", "iqr_lower_usd": "cost_iqr_lower", "iqr_upper_usd": "cost_iqr_upper"}
+    assert {k: float(v) for k, v in figures.items()} == {k: float(summary[c]) for k, c in names.items()}
+    tiers = [[float(x) for x in line.split(" | ")] for line in lines if line[:1].isdigit()]
+    assert tiers == [[t["user_tier"], t["count"], round(t["avg_cost"], 4), round(t["total_cost"], 2)]
+                     for t in summary["tier_distribution"]]
     assert not re.search(r"\d[eE][+-]?\d", prompt["prompt"])
     assert "five" in prompt["prompt"]

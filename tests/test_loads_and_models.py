@@ -55,10 +55,13 @@ def test_usage_etl_rejects_loads_and_reruns_empty(spark, sf001, events):
         if r["status"] == "loaded":
             assert abs(r["iso_anomaly_count"] - 0.05 * r["rows_read"]) <= 0.01 * r["rows_read"] + 1
     raw = tables.raw.read()
+    raw_rows = raw.select("id", "convo_id").collect()
     assert raw.count() == raw.select("convo_id").distinct().count()
     assert raw.count() == raw.select("id").distinct().count()
-    again = run_usage_etl(events, tables, "load2").collect()
-    assert sum(r["rows_inserted"] for r in again) == 0
+    for load in ("load1", "load2"):
+        again = run_usage_etl(events, tables, load).collect()
+        assert sum(r["rows_inserted"] for r in again) == 0
+        assert sorted(tables.raw.read().select("id", "convo_id").collect()) == sorted(raw_rows)
 
 
 def test_stream_ingest_restarts_without_duplicates(spark, sf001, events, tmp_path):
@@ -116,8 +119,8 @@ def test_refined_model_scoring_laws(spark, sf001):
 def test_overwrite_keeps_every_row(spark, sf001):
     target = work_dir(spark, "test_overwrite")
     metrics = read_table(spark, sf001, "usage_metrics")
-    metrics.write.parquet(target)
-    out = store.replace_table(spark, target, work_dir(spark, "test_overwrite_staging"))
+    store.write_version(metrics, target)
+    out = store.replace_table(spark, target)
     assert out.schema == metrics.schema
     assert sorted(map(repr, out.collect())) == sorted(map(repr, metrics.collect()))
 
