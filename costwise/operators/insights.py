@@ -131,6 +131,7 @@ def summary_prompt(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         plain_number(round_even(t["avg_cost"], 4)), plain_number(round_even(t["total_cost"], 2))))
     prompt = F.concat_ws(
         "\n", F.lit("Chatbot spending, from the stored usage table."),
+        *[F.concat(F.lit(f"{key} = "), F.coalesce(F.col(key).cast("string"), F.lit("-"))) for key in by],
         *[F.concat(F.lit(f"{name} = "), F.coalesce(value, F.lit("-"))) for name, value in figures],
         F.lit("user_tier | conversations | mean_usd | total_usd"), lines,
         F.lit("Task: name five insights for management. Say what drives the cost, where risks lie "

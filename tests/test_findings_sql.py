@@ -4,7 +4,8 @@ text) match a DuckDB statement of the five rules, overall and per account."""
 import re
 
 from compare import assert_same, duck
-from costwise.jobs import reports
+from costwise.jobs import reports, segments
+from costwise.session import read_table
 
 _COST = "CASE WHEN isnan(total_cost_usd) THEN NULL ELSE total_cost_usd END"
 
@@ -61,6 +62,15 @@ def test_report_numbers_its_findings(spark, sf001):
     assert [p.split(". ", 1)[0] for p in parts] == [str(i + 1) for i in range(len(found))]
 
 
+def test_each_account_gets_its_own_prompt(spark, sf001):
+    metrics = read_table(spark, sf001, "usage_metrics")
+    prompts = {r["account_id"]: r["prompt"] for r in segments.account_summary_prompts(spark, sf001).collect()}
+    counts = {r["account_id"]: r["count"] for r in metrics.groupBy("account_id").count().collect()}
+    assert prompts.keys() == counts.keys()
+    for account, prompt in prompts.items():
+        assert f"account_id = {account}\nconversations = {counts[account]}\n" in prompt
+
+
 def test_prompt_states_the_summary(spark, sf001):
     summary = reports.structured_summary(spark, sf001).first()
     prompt = reports.summary_prompts(spark, sf001).first()
