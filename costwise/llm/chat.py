@@ -158,7 +158,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role, line break, text, line break of each turn in
     order, ``loss_sha256`` the unescaped text under the loss mask.  Turns stream
     through running hashes, so a conversation of any length needs little memory.
-    Repeated turn numbers are taken in the order of their formatted text.
+    Turns without a number come first; repeated numbers are taken in the order
+    of their formatted text.
     """
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
