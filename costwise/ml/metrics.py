@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costwise.operators.ordering import positions
 from costwise.session import freeze
 
 REPORT_SCHEMA = T.StructType([
@@ -57,46 +56,31 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
     return spark.createDataFrame(report_rows(counts), REPORT_SCHEMA)
 
 
-# Distinct scores ordered in one task when there are at most this many.
-SMALL_SCORE_TABLE = 1_000_000
-
-
 def roc_auc_value(df: DataFrame, label: str, score: str) -> tuple[float | None, int, int]:
     """Area under the ROC curve with ties counted one half.
 
     AUC = sum over scores s of pos(s) (neg_below(s) + neg(s) / 2) / (P N).
-    Rows are first reduced to positive and negative counts per distinct
-    score (a partial aggregation).  When that table is small (its size is
-    checked) its cumulative counts come from one ordered window; otherwise
-    mid-ranks come from ``positions`` over the rows, so no task ever orders
-    an unbounded table.  Returns (auc or None, positives, negatives).
+    Rows are first reduced to positive and negative counts per distinct score,
+    so tied rows meet in partial sums.  The counts are dealt out by ranges of
+    scores; running sums within a range start from the total of the ranges
+    below it.  Returns (auc or None, positives, negatives).
     """
     rows = df.select(F.col(score).cast("double").alias("_s"),
                      F.col(label).cast("boolean").alias("_y")).where(
         F.col("_s").isNotNull() & F.col("_y").isNotNull())
-    per_score = rows.groupBy("_s").agg(F.count_if("_y").alias("pos"),
-                                       F.count_if(~F.col("_y")).alias("neg"))
-    per_score = freeze(per_score)
-    if per_score.count() <= SMALL_SCORE_TABLE:
-        w = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-        agg = per_score.withColumn("_below", F.coalesce(F.sum("neg").over(w), F.lit(0))).agg(
-            F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-            F.sum(F.col("pos") * (F.col("_below") + F.col("neg") / 2.0)).alias("W")).first()
-        p, n = int(agg["P"] or 0), int(agg["N"] or 0)
-        if p == 0 or n == 0:
-            return None, p, n
-        return float(agg["W"]) / (p * n), p, n
-    ranked = positions(rows, ["_s"], pos_col="_pos")
-    ranks = ranked.groupBy("_s").agg(
-        F.count_if("_y").alias("pos"), F.count_if(~F.col("_y")).alias("neg"),
-        F.min("_pos").alias("first"), F.max("_pos").alias("last"))
-    agg = ranks.agg(
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-        F.sum(F.col("pos") * ((F.col("first") + F.col("last")) / 2.0 + 1.0)).alias("R")).first()
+    per_score = freeze(rows.groupBy("_s").agg(F.count_if("_y").alias("pos"), F.count_if(~F.col("_y")).alias("neg"))
+                       .repartitionByRange("_s").withColumn("_range", F.spark_partition_id()))
+    # One row for each range, so ordering them is cheap.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (per_score.groupBy("_range").agg(F.sum("neg").alias("_neg"))
+              .select("_range", F.coalesce(F.sum("_neg").over(earlier), F.lit(0)).alias("_start")))
+    lower = Window.partitionBy("_range").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_start") + F.coalesce(F.col("_lower"), F.lit(0))
+    agg = (per_score.withColumn("_lower", F.sum("neg").over(lower)).join(F.broadcast(ranges), "_range")
+           .agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+                F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("W")).first())
     p, n = int(agg["P"] or 0), int(agg["N"] or 0)
-    if p == 0 or n == 0:
-        return None, p, n
-    return (float(agg["R"]) - p * (p + 1) / 2.0) / (p * n), p, n
+    return (float(agg["W"]) / (p * n) if p and n else None), p, n
 
 
 def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:

@@ -303,7 +303,7 @@ def isolation_flags(df: DataFrame, key_columns: Sequence[str], by: Sequence[str]
                                      score_col=score_col, **kwargs))
     cut = exact_quantiles(scored, score_col, [1 - contamination], by=by, names=["_cut"])
     if by:
-        joined = scored.join(cut, by, "left")
+        joined = null_safe_join(scored, cut, by, "left")
     else:
         value = cut.first()["_cut"]
         joined = scored.withColumn("_cut", F.lit(value).cast("double"))

@@ -19,10 +19,9 @@ from costwise.functions.numeric import (EXACT_SUM_TYPE, exact_sum, nan_to_null,
                                         round_even, shortest_number)
 from costwise.functions.tiers import MODEL_TIER_CODES, USER_TIER_CODES
 from costwise.functions.times import ntz_literal
-from costwise.operators.ordering import null_safe_join
+from costwise.session import freeze
 
 COST = "total_cost_usd"
-# How ingestion times are written when compared with text date bounds.
 
 BREAKDOWN_ROW = T.StructType([
     T.StructField("model_tier", T.LongType()),
@@ -145,27 +144,28 @@ def kpi_cube(metrics: DataFrame) -> DataFrame:
 def filtered_kpi_report(metrics: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each KPI request (request_id, user_tier, model_tier, start_date,
     end_date): filtered KPIs, anomaly_count and the per-model-tier breakdown."""
-    cube = kpi_cube(metrics)
+    # Each cube row is offered under its own tiers and under "any", so requests
+    # find theirs by an equi-join.  The cube is small and written once, so the
+    # stored rows are scanned once.
+    def choices(column: str) -> F.Column:
+        return F.array(F.struct(F.lit(True).alias("any"), F.lit(0).cast("bigint").alias("code")),
+                       F.struct(F.lit(False).alias("any"), F.col(column).cast("bigint").alias("code")))
+
+    def choice(column: str, codes: dict[str, int]) -> F.Column:
+        free = F.col(column).isNull()
+        return F.struct(free.alias("any"), F.when(free, 0).otherwise(_code_expr(column, codes)).cast("bigint").alias("code"))
+
+    cube = (freeze(kpi_cube(metrics)).withColumn("_u", F.explode(choices("user_tier")))
+            .withColumn("_m", F.explode(choices("model_tier"))).drop("user_tier"))
     req = requests.select(
-        "request_id",
-        F.col("user_tier").isNull().alias("_u_any"), _code_expr("user_tier", USER_TIER_CODES).alias("_u"),
-        F.col("model_tier").isNull().alias("_m_any"), _code_expr("model_tier", MODEL_TIER_CODES).alias("_m"),
+        "request_id", choice("user_tier", USER_TIER_CODES).alias("_ru"), choice("model_tier", MODEL_TIER_CODES).alias("_rm"),
         F.when(F.length("start_date") > 0, F.col("start_date")).alias("_start"),
         F.when(F.length("end_date") > 0, F.col("end_date")).alias("_end"),
     )
-    # Expand each request to the (user_tier, model_tier) pairs it selects
-    # among the pairs present, a table the size of the tier vocabulary, so
-    # the cube itself is matched by an equi-join on the tier pair and a date
-    # filter rather than by a nested-loop join over all of its rows.  AQE
-    # broadcasts the smaller side of the expansion after measuring it.
-    pairs = cube.select("user_tier", "model_tier").distinct()
-    selects = (
-        (F.col("_u_any") | F.coalesce(F.col("user_tier") == F.col("_u"), F.lit(False)))
-        & (F.col("_m_any") | F.coalesce(F.col("model_tier") == F.col("_m"), F.lit(False))))
-    wanted = req.join(pairs, selects, "inner")
     in_dates = ((F.col("_start").isNull() | (F.col("ts_text") >= F.col("_start")))
                 & (F.col("_end").isNull() | (F.col("ts_text") <= F.col("_end"))))
-    matched = null_safe_join(wanted, cube, ["user_tier", "model_tier"]).where(in_dates)
+    same = [F.col(f"{a}.{part}") == F.col(f"{b}.{part}") for a, b in (("_ru", "_u"), ("_rm", "_m")) for part in ("any", "code")]
+    matched = req.join(cube, same).where(in_dates)
     totals = matched.groupBy("request_id").agg(
         F.sum("rows").alias("total_conversations"),
         F.sum("cost_rows").alias("_cost_rows"),

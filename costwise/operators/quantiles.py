@@ -4,10 +4,10 @@ Exact quantiles interpolate linearly between order statistics: for
 probability ``p`` over ``n`` values the position is ``h = p (n - 1)`` and the
 result is ``v[floor h] + (h - floor h) (v[ceil h] - v[floor h])``.  Spark's
 ``percentile`` aggregate gives the same numbers but keeps every distinct value
-of a group in one buffer; here the order statistics are found with
-``ordering.positions``, so a group holding a third of the table is still
-spread over many tasks, and only two rows per probability and group are
-aggregated at the end.
+of a group in one buffer.  Here each wanted rank has a bracket of values that
+holds it, at first its whole group.  Rounds of partially aggregated histograms
+narrow the brackets until few values are left in each, and only those are
+sorted; a group holding a third of the table is counted by many tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costwise.functions.numeric import nan_to_null
-from costwise.operators.ordering import positions
+from costwise.operators.ordering import null_safe_join
 from costwise.session import freeze
 
 # Spark's percentile_approx has a rank error of n / accuracy.
@@ -39,15 +39,8 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     (null quantiles for no values); otherwise only groups with values appear.
     ``count_col`` receives the number of values.
 
-    Aggregation passes instead of a sort.  A first pass counts each group
-    and builds a mergeable approximate sketch.  Groups of at most
-    ``BRACKET_ACCURACY`` values then take Spark's exact ``percentile``
-    (its buffer is bounded by the group size).  Larger groups bracket each
-    target rank with the sketch; one more pass counts the values below each
-    bracket and builds a histogram of the values inside it, from which the
-    order statistics are read exactly.  The counts prove each bracket holds
-    its target ranks; a group whose bracket fails that check or holds too
-    many distinct values is answered by the sort-based path.
+    The values are written once, alone with their group.  Groups without a
+    name (null keys) count as groups of their own.
     """
     by = list(by)
     names = list(names) if names else [quantile_name(p) for p in probs]
@@ -56,7 +49,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     key = by or ["_g"]
     if not by:
         values = values.withColumn("_g", F.lit(0))
-    found = _bracketed_order_statistics(values, list(probs), key)
+    found = _order_statistics(values, list(probs), key)
     out = _interpolate(found, list(probs), names, key, count_col)
     if not by:
         one = df.sparkSession.range(1).select(F.lit(0).alias("_g"))
@@ -66,16 +59,10 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     return out
 
 
-# Sketch accuracy of the bracketing pass (rank error n / accuracy; groups up
-# to this size are read whole) and the largest number of distinct
-# in-bracket values one group may hand to a task.
-BRACKET_ACCURACY = 100_000
-BRACKET_LIMIT = 2_000_000
-
-
-def _targets(probs: list[float]) -> list[tuple[int, float, str]]:
-    """(probability index, probability, 'lo' or 'hi') of every order statistic needed."""
-    return [(i, p, side) for i, p in enumerate(probs) for side in ("lo", "hi")]
+# Values that a bracket may still hold when they are sorted in one task, and
+# the equal parts into which wider ones are cut.
+BRACKET_ROWS = 50_000
+BRACKET_PARTS = 1024
 
 
 def _rank(p: float, side: str) -> Column:
@@ -83,110 +70,58 @@ def _rank(p: float, side: str) -> Column:
     return (F.floor(h) if side == "lo" else F.ceil(h)).cast("bigint")
 
 
-def _bracketed_order_statistics(values: DataFrame, probs: list[float], key: list[str]) -> DataFrame:
+def _inside(values: DataFrame, brackets: DataFrame, key: list[str]) -> DataFrame:
+    """Values next to each bracket of their group that holds them."""
+    # A whole table has at most two brackets for each probability.
+    joined = (values.join(F.broadcast(brackets), key) if key == ["_g"]
+              else null_safe_join(values, brackets, key))
+    return joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+
+
+def _narrowed(values: DataFrame, brackets: DataFrame, key: list[str]) -> DataFrame:
+    """Cut brackets into parts, count these and keep the ones that hold a wanted rank.
+
+    A part is an equal share of the bracket's width and, so that far outliers
+    don't leave all other values in one share, a step on a logarithmic scale.
+    Both grow with the value, so the parts are in the order of their values.
+    """
+    width = F.col("_hi") - F.col("_lo")
+    part = F.struct(F.floor((F.col("_v") - F.col("_lo")) / width * BRACKET_PARTS).alias("share"),
+                    F.floor(F.signum("_v") * F.log1p(F.abs("_v")) * 16).alias("step"))
+    bracket = [*key, "_n", "_lo", "_hi"]
+    parts = (_inside(values, brackets, key).groupBy(*bracket, part.alias("_part"))
+             .agg(F.first("_wanted").alias("_wanted"), F.count("*").alias("_c"),
+                  F.min("_v").alias("_from"), F.max("_v").alias("_to")))
+    upto = F.sum("_c").over(Window.partitionBy(*bracket).orderBy("_part"))
+    return (parts.withColumn("_before", upto - F.col("_c"))
+            .select(*key, "_n", "_c", "_before", "_from", "_to", F.explode("_wanted").alias("_w"))
+            .where((F.col("_w.rank") >= F.col("_before")) & (F.col("_w.rank") < F.col("_before") + F.col("_c")))
+            .groupBy(*key, "_n", F.col("_from").alias("_lo"), F.col("_to").alias("_hi"), "_c")
+            .agg(F.collect_list(F.struct(F.col("_w.at").alias("at"), (F.col("_w.rank") - F.col("_before")).alias("rank")))
+                 .alias("_wanted")))
+
+
+def _order_statistics(values: DataFrame, probs: list[float], key: list[str]) -> DataFrame:
     """Per group: _n and the order statistics _s{i}_lo, _s{i}_hi for each probability."""
-    k = len(probs)
-    # The sketch answers rank ceil(p n) within n / accuracy; interpolation
-    # needs ranks floor and ceil of p (n - 1), at most two ranks away.  Groups
-    # above BRACKET_ACCURACY values take brackets four sketch errors wide,
-    # which always hold the target ranks; smaller groups never need them.
-    eps = 4.0 / BRACKET_ACCURACY
-    edge_of = {(i, side): min(1.0, max(0.0, p + (-eps if side == "a" else eps)))
-               for i, p in enumerate(probs) for side in ("a", "b")}
-    edges = sorted(set(edge_of.values()))
-    sketch = freeze(values.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", edges, BRACKET_ACCURACY).alias("_e")))
-    small = F.col("_n") <= BRACKET_ACCURACY
-
-    # Groups of at most BRACKET_ACCURACY values: Spark's exact percentile,
-    # whose per-group buffer is bounded by that size.
-    small_groups = sketch.where(small).select(*key, "_n")
-    joined_small = values.join(F.broadcast(small_groups) if key == ["_g"] else small_groups, key)
-    exact = joined_small.groupBy(*key, "_n").agg(
-        F.percentile("_v", [float(p) for p in probs]).alias("_q"))
-    done = exact.select(*key, "_n", *[F.col("_q")[i].alias(f"_s{i}_{side}")
-                                      for i, _, side in _targets(probs)])
-    if sketch.where(~small).isEmpty():
-        return done
-
-    bound_cols = [f"_{side}{i}" for i in range(k) for side in ("a", "b")]
-    bounds = sketch.where(~small).select(*key, "_n", *[
-        F.col("_e")[edges.index(edge_of[(i, side)])].alias(f"_{side}{i}")
-        for i in range(k) for side in ("a", "b")])
-    # A single group's brackets are one row: broadcast them rather than
-    # shuffle every value to one key.  Per-group brackets join on the group
-    # key (AQE broadcasts them when small and splits a hot group otherwise).
-    joined = values.join(F.broadcast(bounds) if key == ["_g"] else bounds, key)
-    inside = [(F.col("_v") >= F.col(f"_a{i}")) & (F.col("_v") <= F.col(f"_b{i}")) for i in range(k)]
-    in_any = inside[0]
-    for term in inside[1:]:
-        in_any = in_any | term
-    mask = F.lit(0)
-    for i in range(k):
-        mask = mask + F.when(F.col("_v") < F.col(f"_a{i}"), F.lit(1 << i)).otherwise(F.lit(0))
-    # One pass over the data: in-bracket values keep their value, all other
-    # rows collapse to one row per group and "below which brackets" mask.
-    # The summary carries its brackets, so the counts below a bracket and
-    # the histogram inside it come from the same brackets; it is frozen so
-    # every later step reads that one evaluation.
-    summary = freeze(joined.groupBy(*key, "_n", *bound_cols,
-                                    F.when(in_any, F.col("_v")).alias("_hv"),
-                                    mask.alias("_mask"))
-                     .agg(F.count(F.lit(1)).alias("_c")))
-    whole = Window.partitionBy(*key)
-    summary = summary.withColumns({
-        "_distinct": F.count("_hv").over(whole),
-        **{f"_below{i}": F.sum(F.when(F.col("_mask").bitwiseAND(F.lit(1 << i)) != 0, F.col("_c"))
-                               .otherwise(0)).over(whole) for i in range(k)},
-    })
-    hist = (summary.where(F.col("_hv").isNotNull() & (F.col("_distinct") <= BRACKET_LIMIT))
-            .select(*key, "_n", "_hv", "_c", *[f"_below{i}" for i in range(k)], F.explode(F.array(*[
-                F.when((F.col("_hv") >= F.col(f"_a{i}")) & (F.col("_hv") <= F.col(f"_b{i}")),
-                       F.lit(i)) for i in range(k)])).alias("_i"))
-            .where(F.col("_i").isNotNull()))
-    w = Window.partitionBy(*key, "_i").orderBy("_hv").rowsBetween(Window.unboundedPreceding, 0)
-    below = F.col("_below0")
-    for i in range(1, k):
-        below = F.when(F.col("_i") == i, F.col(f"_below{i}")).otherwise(below)
-    hist = hist.withColumn("_le", below + F.sum("_c").over(w))
-    aggs = [F.max("_n").alias("_n")]
-    for i, p in enumerate(probs):
-        this = F.col("_i") == i
-        for side in ("lo", "hi"):
-            aggs.append(F.min(F.when(this & (F.col("_le") > _rank(p, side)), F.col("_hv")))
-                        .alias(f"_s{i}_{side}"))
-        aggs.append(F.max(F.when(this, F.col(f"_below{i}"))).alias(f"_below{i}"))
-        aggs.append(F.max(F.when(this, F.col("_le"))).alias(f"_top{i}"))
-    found = hist.groupBy(*key).agg(*aggs)
-    ok = F.lit(True)
-    for i, p in enumerate(probs):
-        ok = ok & (F.coalesce(F.col(f"_below{i}"), F.lit(0)) <= _rank(p, "lo")) \
-            & (F.coalesce(F.col(f"_top{i}"), F.lit(-1)) > _rank(p, "hi"))
-    found = freeze(found.withColumn("_ok", ok))
-    good = found.where("_ok").select(*key, "_n", *[f"_s{i}_{s}" for i, _, s in _targets(probs)])
-    settled = found.where("_ok").select(*key)
-    big = sketch.where(~small).select(*key)
-    bad = big.join(settled, key, "left_anti")
-    out = done.unionByName(good)
-    if bad.isEmpty():
-        return out
-    rest = values.join(F.broadcast(bad) if key == ["_g"] else bad, key, "left_semi")
-    return out.unionByName(_sorted_order_statistics(rest, probs, key))
-
-
-def _sorted_order_statistics(values: DataFrame, probs: list[float], key: list[str]) -> DataFrame:
-    """The same order statistics from exact positions of a range-partitioned sort."""
-    ranked = positions(values, ["_v"], by=key, pos_col="_pos", size_col="_n")
-    keep = None
-    for p in probs:
-        for side in ("lo", "hi"):
-            term = F.col("_pos") == _rank(p, side)
-            keep = term if keep is None else keep | term
-    aggs = [F.max("_n").alias("_n")] + [
-        F.max(F.when(F.col("_pos") == _rank(p, side), F.col("_v"))).alias(f"_s{i}_{side}")
-        for i, p, side in _targets(probs)]
-    return ranked.where(keep).groupBy(*key).agg(*aggs)
+    values = freeze(values)
+    names = [(i, p, side) for i, p in enumerate(probs) for side in ("lo", "hi")]
+    wanted = F.array(*[F.struct(F.lit(at).alias("at"), _rank(p, side).alias("rank"))
+                       for at, (_, p, side) in enumerate(names)])
+    columns = [*key, "_n", "_lo", "_hi", "_c", "_wanted"]
+    brackets = freeze(values.groupBy(*key).agg(F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+                      .withColumn("_c", F.col("_n")).withColumn("_wanted", wanted).select(columns))
+    wide = (F.col("_lo") < F.col("_hi")) & (F.col("_c") > BRACKET_ROWS)
+    while not brackets.where(wide).isEmpty():
+        brackets = freeze(brackets.where(~wide).unionByName(_narrowed(values, brackets.where(wide), key)))
+    # Brackets of one repeated value need no sort, however many rows hold it.
+    equal = (brackets.where("_lo = _hi").select(*key, "_n", F.explode("_wanted").alias("_w"), F.col("_lo").alias("_x")))
+    rest = (_inside(values, brackets.where("_lo < _hi"), key).groupBy(*key, "_n", "_lo", "_hi")
+            .agg(F.first("_wanted").alias("_wanted"), F.sort_array(F.collect_list("_v")).alias("_sorted"))
+            .select(*key, "_n", "_sorted", F.explode("_wanted").alias("_w"))
+            .select(*key, "_n", "_w", F.get("_sorted", F.col("_w.rank").cast("int")).alias("_x")))
+    return equal.unionByName(rest).groupBy(*key, "_n").agg(*[
+        F.max(F.when(F.col("_w.at") == at, F.col("_x"))).alias(f"_s{i}_{side}")
+        for at, (i, _, side) in enumerate(names)])
 
 
 def _interpolate(found: DataFrame, probs: list[float], names: list[str], key: list[str],

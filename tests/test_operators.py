@@ -157,10 +157,7 @@ def test_equal_tiers_fire_costliest_and_average_only(spark):
     assert found[0]["tier"] == 1 and found[1]["amount"] == 1.0
 
 
-@pytest.mark.parametrize("small_table", [1_000_000, 0])
-def test_classification_report_and_auc_examples(spark, monkeypatch, small_table):
-    from costwise.ml import metrics
-    monkeypatch.setattr(metrics, "SMALL_SCORE_TABLE", small_table)
+def test_classification_report_and_auc_examples(spark):
     labels, preds, scores = [1, 1, 0, 0, 0], [1, 0, 0, 0, 1], [0.9, 0.4, 0.1, 0.4, 0.6]
     df = spark.createDataFrame([(bool(a), bool(b), c) for a, b, c in zip(labels, preds, scores)],
                                "y boolean, p boolean, s double")
@@ -213,18 +210,30 @@ def test_csv_fields_cast_strictly(spark):
     assert out[3]["error"] == "avg_tokens_per_msg"
 
 
-@pytest.mark.parametrize("accuracy,limit", [(50, 2_000_000), (50, 3)])
-def test_bracketed_quantiles_match_numpy(spark, monkeypatch, accuracy, limit):
+def test_auc_matches_brute_force_with_ties_over_many_ranges(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.random() < 0.3, 0.5 if rnd.random() < 0.4 else round(rnd.random(), 2)) for _ in range(600)]
+    rows += [(None, 0.1), (True, None)]
+    good = [s for y, s in rows if y and s is not None]
+    bad = [s for y, s in rows if y is False]
+    wins = sum((a > b) + 0.5 * (a == b) for a in good for b in bad)
+    df = spark.createDataFrame(rows, "y boolean, s double").repartition(5)
+    assert roc_auc_value(df, "y", "s") == (pytest.approx(wins / len(good) / len(bad)), len(good), len(bad))
+
+
+@pytest.mark.parametrize("kept,parts", [(50_000, 1024), (20, 4)])
+def test_narrowed_quantiles_match_numpy(spark, monkeypatch, kept, parts):
     from costwise.operators import quantiles
-    monkeypatch.setattr(quantiles, "BRACKET_ACCURACY", accuracy)
-    monkeypatch.setattr(quantiles, "BRACKET_LIMIT", limit)
+    monkeypatch.setattr(quantiles, "BRACKET_ROWS", kept)
+    monkeypatch.setattr(quantiles, "BRACKET_PARTS", parts)
     rnd = random.Random(11)
     rows = []
     for i in range(4000):
         g = 1 if rnd.random() < 0.5 else rnd.randint(2, 40)
         v = 0.5 if rnd.random() < 0.3 else round(rnd.expovariate(3.0), 4)
         rows.append((g, v))
-    rows += [(99, float("nan")), (99, None), (98, 1.0)]
+    rows += [(99, float("nan")), (99, None), (98, 1.0), (1, 1e300), (1, -1e300), (2, float("inf"))]
+    rows += [(None, float(i % 70)) for i in range(100)]
     df = spark.createDataFrame(rows, "g bigint, v double").repartition(9)
     probs = [0.25, 0.5, 0.95]
     got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by=["g"], names=["a", "b", "c"]).collect()}
