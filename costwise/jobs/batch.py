@@ -74,7 +74,8 @@ def encode_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed enriched as one batch: unit costs, tier codes, high-cost,
     z-score and isolation flags."""
-    return enrichment.enrich_usage(_events(spark, data_dir)).select(
+    measures = ["tokens_5min", "msg_count_5min", "avg_tokens_per_msg", "total_cost_usd", "model_tier", "user_tier"]
+    return enrichment.enrich_usage(_events(spark, data_dir).select(*IDS, *measures)).select(
         *IDS, "cost_per_token", "cost_per_message", "high_cost_flag", "model_tier_encoded",
         "user_tier_encoded", "z_score_tokens", "z_score_cost", "z_anomaly_flag",
         "iso_anomaly_flag")
@@ -83,7 +84,7 @@ def enrich_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation scores of every row and the 5% most isolated flagged."""
     scored = isolation.isolation_flags(
-        enrichment.fill_missing(_events(spark, data_dir)), key_columns=("batch_id", "line_no"))
+        enrichment.fill_missing(_events(spark, data_dir).select(*IDS, *isolation.FEATURES)), key_columns=("batch_id", "line_no"))
     return scored.select(*IDS, "iso_score", "iso_anomaly_flag")
 
 

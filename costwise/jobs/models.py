@@ -26,11 +26,11 @@ def fixed_score(df: DataFrame) -> DataFrame:
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.random_split(_metrics(spark, data_dir)).select(*SPLIT_COLUMNS)
+    return splits.random_split(_metrics(spark, data_dir), keep=SPLIT_COLUMNS[:-1]).select(*SPLIT_COLUMNS)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.stratified_split(_metrics(spark, data_dir), LABEL).select(*SPLIT_COLUMNS)
+    return splits.stratified_split(_metrics(spark, data_dir), LABEL, keep=SPLIT_COLUMNS[:-1]).select(*SPLIT_COLUMNS)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,7 +135,8 @@ def account_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-ordered cost features of the raw feed, ending in a risk score."""
-    events = read_table(spark, data_dir, "usage_events")
+    events = read_table(spark, data_dir, "usage_events").select(
+        "batch_id", "line_no", "convo_id", "event_time", "total_cost_usd", "total_tokens")
     out = timeseries.cost_time_features(events)
     return out.select("batch_id", "line_no", "convo_id", "event_time", "cost_per_token",
                       "cost_vs_avg_ratio", "prev_cost", "cost_change", "rolling_mean_cost",
@@ -144,7 +145,8 @@ def cost_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_rolling_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous cost and 7-row rolling statistics within each account."""
-    events = read_table(spark, data_dir, "usage_events")
+    events = read_table(spark, data_dir, "usage_events").select(
+        "batch_id", "line_no", "convo_id", "account_id", "event_time", "total_cost_usd")
     out = timeseries.rolling_costs(events, by=["account_id"])
     return out.select("batch_id", "line_no", "convo_id", "account_id", "prev_cost",
                       "rolling_mean_cost", "rolling_std_cost")

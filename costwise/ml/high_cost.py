@@ -111,7 +111,8 @@ def train(metrics: DataFrame, model_path: str, refined: bool) -> TrainingResult:
     dictionary = fit_tier_dictionary(metrics)
     data = apply_tier_dictionary(metrics, dictionary).withColumn(
         "_label", F.col(LABEL).cast("double"))
-    split = stratified_split(data, LABEL) if refined else random_split(data)
+    used = [*features, LABEL, "_label"]
+    split = stratified_split(data, LABEL, keep=used) if refined else random_split(data, keep=used)
     split = freeze(split)
     trainset = split.where(F.col("part") == "train")
     test = split.where(F.col("part") == "test")
@@ -159,7 +160,7 @@ def round_trip(metrics: DataFrame, model_path: str) -> DataFrame:
     features = REFINED_FEATURES
     dictionary = fit_tier_dictionary(metrics)
     data = apply_tier_dictionary(metrics, dictionary).withColumn("_label", F.col(LABEL).cast("double"))
-    split = stratified_split(data, LABEL)
+    split = stratified_split(data, LABEL, keep=[*features, LABEL, "_label"])
     trainset = split.where(F.col("part") == "train")
     counts = {r[LABEL]: r["n"] for r in trainset.groupBy(LABEL).agg(
         F.count(F.lit(1)).alias("n")).collect()}
