@@ -17,6 +17,7 @@ from costwise.operators.quantiles import approx_quantiles
 from costwise.operators.outliers import approx_iqr_bounds, outside
 from costwise.operators.profile import missing_counts as profile_missing_counts
 from costwise.session import read_table, work_dir
+from costwise.streaming.alerts import save_account_thresholds
 
 IDS = ["batch_id", "line_no", "convo_id"]
 # The ingestion time stamped by ``stamp_ingestion`` runs of this job.
@@ -115,6 +116,12 @@ def account_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
                           "z_score_cost", "z_anomaly_flag")
 
 
+def account_cost_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's cost threshold and statistics, as saved for later batches."""
+    saved = save_account_thresholds(read_table(spark, data_dir, "usage_metrics"), work_dir(spark, "account_thresholds"))
+    return saved.select("account_id", "rows", "cost_p95", "tokens_mean", "tokens_std", "cost_mean", "cost_std")
+
+
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the raw feed, with its size."""
     return profile_missing_counts(_events(spark, data_dir))
@@ -228,6 +235,13 @@ SELECT e.batch_id, e.line_no, e.convo_id,
 FROM usage_events e LEFT JOIN m ON e.model_tier = m.v LEFT JOIN u ON e.user_tier = u.v
 """
 
+ACCOUNT_THRESHOLDS_SQL = f"""
+WITH m AS (SELECT account_id, tokens_5min AS t, {_filled('total_cost_usd', True)} AS c FROM usage_metrics)
+SELECT account_id, count(*) AS rows, quantile_cont(c, 0.95) AS cost_p95, avg(t) AS tokens_mean, stddev_pop(t) AS tokens_std,
+       avg(c) AS cost_mean, CASE WHEN min(c) = max(c) THEN 0 ELSE stddev_pop(c) END AS cost_std
+FROM m GROUP BY account_id
+"""
+
 COST_THRESHOLDS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS rows, quantile_cont(total_cost_usd, 0.95) AS cost_p95,
        avg(tokens_5min) AS tokens_mean, stddev_pop(tokens_5min) AS tokens_std,

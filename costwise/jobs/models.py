@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costwise.ml import high_cost, metrics, splits
+from costwise.ml import high_cost, metrics, prices, splits
 from costwise.operators import legacy, neighbors
 from costwise.session import freeze, read_table, work_dir
 from costwise.sources.csv import read_csv_text, write_csv
@@ -104,17 +104,17 @@ def legacy_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _knn_parts(spark: SparkSession, data_dir: str):
-    prepared, features = legacy.prepare_features(_sessions(spark, data_dir))
+    prepared, preparation = legacy.prepare_features(_sessions(spark, data_dir))
     split = splits.random_split(prepared, seed=42)
     split = freeze(split.withColumn("_tid", F.monotonically_increasing_id()))
-    return split, features
+    return split, preparation
 
 
 def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 5-nearest-neighbour price predictions for the test part."""
-    split, features = _knn_parts(spark, data_dir)
+    split, preparation = _knn_parts(spark, data_dir)
     pred = neighbors.knn_predict(split.where(F.col("part") == "train"),
-                                 split.where(F.col("part") == "test"), features,
+                                 split.where(F.col("part") == "test"), preparation.features,
                                  grid_dims=legacy.NUMERIC_COLUMNS)
     return (split.join(pred, "_tid", "left")
             .select("session_id", "part", "price",
@@ -123,9 +123,9 @@ def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price predictions from LSH candidate neighbours, for large inputs."""
-    split, features = _knn_parts(spark, data_dir)
+    split, preparation = _knn_parts(spark, data_dir)
     pred = neighbors.approx_knn_predict(split.where(F.col("part") == "train"),
-                                        split.where(F.col("part") == "test"), features,
+                                        split.where(F.col("part") == "test"), preparation.features,
                                         grid_dims=legacy.NUMERIC_COLUMNS)
     return (split.where(F.col("part") == "test").join(pred, "_tid", "left")
             .select("session_id", "part", "price", F.col("predicted").alias("predicted_price")))
@@ -133,17 +133,27 @@ def approx_knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_price_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the exact regressor on the test part and save it (its
-    training rows and preparation parameters)."""
-    split, features = _knn_parts(spark, data_dir)
-    train = split.where(F.col("part") == "train")
+    training rows, category levels and scaling)."""
+    split, preparation = _knn_parts(spark, data_dir)
+    regressor = prices.PriceRegressor(split.where(F.col("part") == "train"), preparation)
+    regressor.save(work_dir(spark, "price_knn"))
     test = split.where(F.col("part") == "test")
-    pred = neighbors.knn_predict(train, test, features, grid_dims=legacy.NUMERIC_COLUMNS)
-    model_path = work_dir(spark, "price_knn")
-    train.select(*features, "price").write.parquet(f"{model_path}/training_rows")
-    scored = test.join(pred, "_tid", "left")
+    scored = test.join(regressor.predict(test, "_tid"), "_tid", "left")
     return neighbors.regression_metrics(scored, "price", "predicted")
 
 
+def session_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a price regressor, load it again and predict the prices that sessions lack."""
+    path = work_dir(spark, "session_prices")
+    prices.fit_price_regressor(_sessions(spark, data_dir)).save(path)
+    return prices.fill_prices(_sessions(spark, data_dir), prices.load_price_regressor(spark, path))
+
+
+def high_cost_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how a classifier trained on earlier usage does later on."""
+    return high_cost.monthly_drift(_metrics(spark, data_dir))
+
+
 # SQL (DuckDB dialect, tables registered as views by name) stating
 # what the jobs above return; tests compare the jobs with them.
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costwise.functions.numeric import round_even
-from costwise.ml.metrics import classification_report, roc_auc_value
+from costwise.ml.metrics import classification_report, roc_areas, roc_auc_value
 from costwise.ml.splits import random_split, stratified_split
 from costwise.operators.enrichment import tier_code
 from costwise.session import freeze
@@ -48,6 +48,9 @@ MAX_BINS = 64
 # the data, so deep forests need fewer passes.
 NODE_STATS_MB = 1024
 
+DRIFT_SCHEMA = ("month date, rows bigint, high_cost_rows bigint, predicted_rows bigint, "
+                "precision double, recall double, roc_auc double")
+
 
 @dataclass
 class TrainingResult:
@@ -104,6 +107,16 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
     return model, dictionary
 
 
+def fit_refined(trainset: DataFrame) -> PipelineModel:
+    """The refined forest, fitted on rows weighted so that both classes weigh the same."""
+    counts = {r[LABEL]: r["n"] for r in trainset.groupBy(LABEL).agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    n = sum(counts.values())
+    weights = F.create_map(*[x for k, v in counts.items() if k is not None
+                             for x in (F.lit(k), F.lit(n / (len(counts) * v)))])
+    return _pipeline(REFINED_FEATURES, "1", True).fit(trainset.withColumn("_weight", weights[F.col(LABEL)]))
+
+
 def train(metrics: DataFrame, model_path: str, refined: bool) -> TrainingResult:
     """Fit, evaluate on the held-out part, save, reload and check the reload
     scores the test part identically.  Returns the report and the model."""
@@ -116,15 +129,7 @@ def train(metrics: DataFrame, model_path: str, refined: bool) -> TrainingResult:
     split = freeze(split)
     trainset = split.where(F.col("part") == "train")
     test = split.where(F.col("part") == "test")
-    if refined:
-        counts = {r[LABEL]: r["n"] for r in trainset.groupBy(LABEL).agg(
-            F.count(F.lit(1)).alias("n")).collect()}
-        n = sum(counts.values())
-        weights = F.create_map(*[x for k, v in counts.items() if k is not None
-                                 for x in (F.lit(k), F.lit(n / (len(counts) * v)))])
-        trainset = trainset.withColumn("_weight", weights[F.col(LABEL)])
-    subset = "1" if refined else "2"
-    model = _pipeline(features, subset, refined).fit(trainset)
+    model = fit_refined(trainset) if refined else _pipeline(features, "2", False).fit(trainset)
     save_model(model, dictionary, model_path)
     reloaded, _ = load_model(metrics.sparkSession, model_path)
 
@@ -162,14 +167,40 @@ def round_trip(metrics: DataFrame, model_path: str) -> DataFrame:
     data = apply_tier_dictionary(metrics, dictionary).withColumn("_label", F.col(LABEL).cast("double"))
     split = stratified_split(data, LABEL, keep=[*features, LABEL, "_label"])
     trainset = split.where(F.col("part") == "train")
-    counts = {r[LABEL]: r["n"] for r in trainset.groupBy(LABEL).agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    n = sum(counts.values())
-    weights = F.create_map(*[x for k, v in counts.items() if k is not None
-                             for x in (F.lit(k), F.lit(n / (len(counts) * v)))])
-    model = _pipeline(features, "1", True).fit(trainset.withColumn("_weight", weights[F.col(LABEL)]))
+    model = fit_refined(trainset)
     save_model(model, dictionary, model_path)
     loaded, loaded_dictionary = load_model(metrics.sparkSession, model_path)
     fitted = positive_probability(model, apply_tier_dictionary(metrics, dictionary), "probability_fitted")
     both = positive_probability(loaded, fitted, "probability_loaded")
     return both.select("convo_id", "ingestion_timestamp", "probability_fitted", "probability_loaded")
+
+
+def monthly_drift(metrics: DataFrame, time_col: str = "ingestion_timestamp") -> DataFrame:
+    """How well a model trained on the earlier half of the months does in each later one.
+
+    Conversations that also occur in a training month are left out of the
+    evaluation.  Precision and recall are 0 where undefined; the AUC is null
+    for a month with one class.
+    """
+    spark = metrics.sparkSession
+    data = metrics.select("convo_id", "msg_count_5min", "model_tier", "user_tier", LABEL,
+                          F.trunc(F.col(time_col).cast("date"), "month").alias("month"))
+    months = sorted(r["month"] for r in data.select("month").distinct().collect() if r["month"])
+    if len(months) < 2:
+        return spark.createDataFrame([], DRIFT_SCHEMA)
+    in_training = F.col("month") <= F.lit(months[(len(months) + 1) // 2 - 1])
+    dictionary = fit_tier_dictionary(data.where(in_training))
+    data = freeze(apply_tier_dictionary(data, dictionary).withColumn("_label", F.col(LABEL).cast("double")))
+    model = fit_refined(data.where(in_training))
+    later = data.where(~in_training).join(data.where(in_training).select("convo_id").distinct(), "convo_id", "left_anti")
+    scored = freeze(positive_probability(model, later, "_p").select("month", LABEL, "_p"))
+    hit, called = F.col(LABEL), F.col("_p") > 0.5
+    counts = scored.groupBy("month").agg(
+        F.count("*").alias("rows"), F.count_if(hit).alias("high_cost_rows"),
+        F.count_if(called).alias("predicted_rows"), F.count_if(hit & called).alias("_both"))
+    areas = roc_areas(scored, LABEL, "_p", by=["month"])
+    return counts.join(areas, "month", "left").select(
+        "month", "rows", "high_cost_rows", "predicted_rows",
+        F.coalesce(F.try_divide("_both", "predicted_rows"), F.lit(0.0)).alias("precision"),
+        F.coalesce(F.try_divide("_both", "high_cost_rows"), F.lit(0.0)).alias("recall"),
+        F.col("auc").alias("roc_auc"))

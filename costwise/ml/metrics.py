@@ -6,6 +6,8 @@ resulting counts are combined on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,34 +58,41 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
     return spark.createDataFrame(report_rows(counts), REPORT_SCHEMA)
 
 
-def roc_auc_value(df: DataFrame, label: str, score: str) -> tuple[float | None, int, int]:
-    """Area under the ROC curve with ties counted one half.
+def roc_areas(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Area under the ROC curve per group, ties counted one half: the group's
+    columns, auc (null if only one class occurs), positives and negatives.
 
     AUC = sum over scores s of pos(s) (neg_below(s) + neg(s) / 2) / (P N).
     Rows are first reduced to positive and negative counts per distinct score,
     so tied rows meet in partial sums.  The counts are dealt out by ranges of
-    scores; running sums within a range start from the total of the ranges
-    below it.  Returns (auc or None, positives, negatives).
+    scores; running sums within a range start from the total of the group's
+    ranges below it.  Groups have non-null keys.
     """
-    rows = df.select(F.col(score).cast("double").alias("_s"),
+    by = list(by)
+    rows = df.select(*by, F.col(score).cast("double").alias("_s"),
                      F.col(label).cast("boolean").alias("_y")).where(
         F.col("_s").isNotNull() & F.col("_y").isNotNull())
-    per_score = freeze(rows.groupBy("_s").agg(F.count_if("_y").alias("pos"), F.count_if(~F.col("_y")).alias("neg"))
-                       .repartitionByRange("_s").withColumn("_range", F.spark_partition_id()))
-    # One row for each range, so ordering them is cheap.
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (per_score.groupBy("_range").agg(F.sum("neg").alias("_neg"))
-              .select("_range", F.coalesce(F.sum("_neg").over(earlier), F.lit(0)).alias("_start")))
-    lower = Window.partitionBy("_range").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    per_score = freeze(rows.groupBy(*by, "_s").agg(F.count_if("_y").alias("pos"), F.count_if(~F.col("_y")).alias("neg"))
+                       .repartitionByRange(*by, "_s").withColumn("_range", F.spark_partition_id()))
+    # One row for each range of a group, so ordering them is cheap.
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (per_score.groupBy(*by, "_range").agg(F.sum("neg").alias("_neg"))
+              .select(*by, "_range", F.coalesce(F.sum("_neg").over(earlier), F.lit(0)).alias("_start")))
+    lower = Window.partitionBy(*by, "_range").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     below = F.col("_start") + F.coalesce(F.col("_lower"), F.lit(0))
-    agg = (per_score.withColumn("_lower", F.sum("neg").over(lower)).join(F.broadcast(ranges), "_range")
-           .agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("W")).first())
-    p, n = int(agg["P"] or 0), int(agg["N"] or 0)
-    return (float(agg["W"]) / (p * n) if p and n else None), p, n
+    sums = (per_score.withColumn("_lower", F.sum("neg").over(lower)).join(ranges, [*by, "_range"]).groupBy(*by)
+            .agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"),
+                 F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"),
+                 F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("_w")))
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return sums.select(*by, F.try_divide("_w", pairs).alias("auc"), "positives", "negatives")
+
+
+def roc_auc_value(df: DataFrame, label: str, score: str) -> tuple[float | None, int, int]:
+    """(auc or None, positives, negatives) of the whole table."""
+    return tuple(roc_areas(df, label, score).first())
 
 
 def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
-    auc, p, n = roc_auc_value(df, label, score)
-    spark = df.sparkSession
-    return spark.createDataFrame([(auc, p, n)], "auc double, positives bigint, negatives bigint")
+    """One row: auc, positives, negatives of the whole table."""
+    return roc_areas(df, label, score)

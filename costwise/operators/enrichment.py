@@ -57,6 +57,11 @@ def unit_costs(df: DataFrame) -> DataFrame:
     })
 
 
+def _deviation(column: str) -> F.Column:
+    """Population deviation; exactly 0 for equal values, whatever partial sums round to."""
+    return F.when(F.min(column) == F.max(column), 0.0).otherwise(F.stddev_pop(column))
+
+
 def cost_statistics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fit thresholds per group: row count, 95th cost percentile, population
     mean and deviation of tokens and cost, sorted distinct tiers.
@@ -68,9 +73,9 @@ def cost_statistics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     moments = [
         F.count(F.lit(1)).alias("rows"),
         F.avg(TOKENS).alias("tokens_mean"),
-        F.stddev_pop(TOKENS).alias("tokens_std"),
+        _deviation(TOKENS).alias("tokens_std"),
         F.avg(COST).alias("cost_mean"),
-        F.stddev_pop(COST).alias("cost_std"),
+        _deviation(COST).alias("cost_std"),
         F.sort_array(F.collect_set("model_tier")).alias("model_tiers"),
         F.sort_array(F.collect_set("user_tier")).alias("user_tiers"),
     ]

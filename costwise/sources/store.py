@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,8 +58,24 @@ def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> Dat
     return spark.sql(text)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The parquet table at ``path``, or no rows when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    return read_if_written(spark, f"{root}/versions", "version long, folder string")
+
+
 def _newest_version(spark: SparkSession, root: str) -> tuple[int, str]:
-    newest = spark.read.parquet(f"{root}/versions").orderBy(F.desc("version")).first()
+    newest = _versions(spark, root).orderBy(F.desc("version")).first()
+    if newest is None:
+        raise FileNotFoundError(f"no complete table at {root}")
     return newest["version"], f"{root}/{newest['folder']}"
 
 
@@ -81,6 +98,12 @@ def write_version(rows: DataFrame, root: str, version: int = 1) -> DataFrame:
     return read_version(spark, root)
 
 
+def save_table(rows: DataFrame, root: str) -> DataFrame:
+    """Make ``rows`` the table at ``root``, whether or not there is one already."""
+    last = _versions(rows.sparkSession, root).agg(F.max("version")).first()[0]
+    return write_version(rows, root, (last or 0) + 1)
+
+
 def replace_table(spark: SparkSession, root: str, transform=None) -> DataFrame:
     """Replace the table at ``root`` with ``transform`` of its own rows, schema included."""
     version, folder = _newest_version(spark, root)
@@ -99,12 +122,7 @@ class StoredTable:
         self.schema = schema
 
     def appended(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self._append_schema()).parquet(self.append_dir)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], self._append_schema())
-            raise
+        return read_if_written(self.spark, self.append_dir, self._append_schema())
 
     def _append_schema(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField("load", T.StringType())])

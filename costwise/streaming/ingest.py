@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costwise.functions.numeric import is_missing
-from costwise.sources.store import assign_ids, first_per_key, max_id, new_conversations
+from costwise.functions.tiers import NORM_COLUMNS
+from costwise.sources.store import (MEASURES, assign_ids, first_per_key, max_id, new_conversations,
+                                    read_if_written)
 
-MEASURES = ["msg_count_5min", "tokens_5min", "avg_tokens_per_msg", "model_tier",
-            "user_tier", "total_cost_usd"]
 ORDER = ["batch_id", "line_no"]
 
 
@@ -32,13 +32,14 @@ def valid_row(df: DataFrame) -> F.Column:
     return cond
 
 
+def first_valid_rows(batch: DataFrame) -> DataFrame:
+    """Per conversation its first valid row, with the columns a store keeps."""
+    keep = ["convo_id", *MEASURES, *NORM_COLUMNS, *ORDER, "received_at"]
+    return first_per_key(batch.where(valid_row(batch)).select(*keep), "convo_id", ORDER)
+
+
 def _epochs_before(spark: SparkSession, path: str, epoch: int, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path).where(F.col("epoch") < epoch)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return read_if_written(spark, path, schema).where(F.col("epoch") < epoch)
 
 
 def ingest_batch(batch: DataFrame, epoch: int, stored: DataFrame, out_dir: str,
@@ -46,13 +47,10 @@ def ingest_batch(batch: DataFrame, epoch: int, stored: DataFrame, out_dir: str,
     """Process one micro-batch: append its new conversations as epoch ``epoch``."""
     spark = batch.sparkSession
     batch = batch.persist()
-    valid = batch.where(valid_row(batch))
     (batch.where(~valid_row(batch)).groupBy("batch_id").agg(F.count(F.lit(1)).alias("invalid_rows"))
      .write.mode("overwrite").parquet(f"{rejects_dir}/epoch={epoch}"))
 
-    keep = ["convo_id", *MEASURES, "msg_count_5min_norm", "tokens_5min_norm",
-            "avg_tokens_per_msg_norm", "model_tier_norm", "user_tier_norm", *ORDER, "received_at"]
-    first = first_per_key(valid.select(*keep), "convo_id", ORDER)
+    first = first_valid_rows(batch)
     out_schema = _out_schema(batch)
     earlier = _epochs_before(spark, out_dir, epoch, out_schema)
     known = stored.select("convo_id", "id").unionByName(earlier.select("convo_id", "id"))
@@ -67,8 +65,7 @@ def ingest_batch(batch: DataFrame, epoch: int, stored: DataFrame, out_dir: str,
 def _out_schema(batch: DataFrame):
     from pyspark.sql import types as T
     types = {f.name: f.dataType for f in batch.schema.fields}
-    cols = ["id", "convo_id", *MEASURES, "msg_count_5min_norm", "tokens_5min_norm",
-            "avg_tokens_per_msg_norm", "model_tier_norm", "user_tier_norm", *ORDER, "ingested_at"]
+    cols = ["id", "convo_id", *MEASURES, *NORM_COLUMNS, *ORDER, "ingested_at"]
     fields = [T.StructField("id", T.LongType())] + [
         T.StructField(c, types["received_at"] if c == "ingested_at" else types[c]) for c in cols[1:]]
     return T.StructType(fields + [T.StructField("epoch", T.LongType())])
