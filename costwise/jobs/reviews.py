@@ -91,7 +91,7 @@ CSV_TYPES_SQL = "WITH v AS (" + " UNION ALL ".join(
 , k AS (SELECT *, regexp_full_match(v, '\s*[+-]?[0-9]+\s*') AND TRY_CAST(trim(v) AS BIGINT) IS NOT NULL AS whole,
                regexp_full_match(lower(v), '\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)\s*') AS number FROM v)
 SELECT source_file, column_name, count(*) AS rows, count(*) - count(v) AS missing,
-       CASE WHEN count(v) = 0 THEN NULL WHEN bool_and(whole) THEN 'bigint' WHEN bool_and(number) THEN 'double' ELSE 'string' END AS inferred_type,
+       CASE WHEN count(v) = 0 THEN NULL WHEN bool_and(whole) FILTER (v IS NOT NULL) THEN 'bigint' WHEN bool_and(number) THEN 'double' ELSE 'string' END AS inferred_type,
        min(line_no) FILTER (NOT number) AS first_text_line
 FROM k GROUP BY source_file, column_name
 """
