@@ -9,14 +9,14 @@ spells a whole shorter item, the words are part of the benchmark.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costwise.llm.shipping import ship
+from costwise.llm.shipping import ship, ship_each
 from costwise.session import freeze
 
 #: ASCII letters in lower case, digits and everything beyond ASCII are parts of words.
@@ -149,15 +149,15 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _automata(spark: SparkSession, benchmark: DataFrame, window: int, block_words: int) -> Iterator:
-    """Shipped automata that hold the benchmark together, about ``block_words`` words each."""
+def _automata(benchmark: DataFrame, window: int, block_words: int) -> Iterator[WordAutomaton]:
+    """Automata that hold the benchmark together, about ``block_words`` words each."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     blocks = 1 + words // block_words
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for block in range(blocks):
         rows = items.where(part == block).collect()
-        yield ship(spark, WordAutomaton([tuple(r) for r in rows], window))
+        yield WordAutomaton([tuple(r) for r in rows], window)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
@@ -175,8 +175,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     out = (docs.withColumn("n_words", F.lit(0).cast("long"))
            .withColumn("hit_spans", F.expr("cast(array() as array<struct<start: int, end: int>>)"))
            .withColumn("hit_items", F.expr("cast(array() as array<string>)")))
-    for n, shared in enumerate(_automata(docs.sparkSession, benchmark, window, block_words)):
-        out = _match(freeze(out) if n else out, shared)
+    for n, automaton in enumerate(_automata(benchmark, window, block_words)):
+        out = _match(freeze(out) if n else out, ship(docs.sparkSession, automaton))
     return out
 
 
@@ -233,30 +233,42 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10
     text are left out; texts without a hit, null ones too, stay as they are.
     Cutting joins what stood around a passage; if that spells a window again,
     it is cut as well.  ``n_chars``, if there is one, follows the new text.
+    ``block_words`` bounds an automaton's size and does not change the result.
     """
     names = docs.columns
-    rest = docs
-    for shared in _automata(docs.sparkSession, benchmark, window, block_words):
-        rest = _cut(rest, shared, max_coverage)
+    automata = ship_each(docs.sparkSession, _automata(benchmark, window, block_words))
+
+    @F.pandas_udf("text string, keep boolean")
+    def cut(texts: pd.Series) -> pd.DataFrame:
+        return _cut(texts.tolist(), automata, max_coverage)
+
+    rest = (docs.withColumn("text", cut.asNondeterministic()("text")).where("text.keep")
+            .withColumn("text", F.col("text.text")))
     if "n_chars" in names:
         rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rest.select(names)
 
 
-def _cut(docs: DataFrame, shared, max_coverage: float) -> DataFrame:
+def _cut(texts: list[str | None], automata: Callable[[], Iterator[WordAutomaton]], max_coverage: float) -> pd.DataFrame:
+    """Texts without what any automaton finds, and whether they stay.
 
-    @F.pandas_udf("text string, keep boolean")
-    def cut(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            words = _word_bytes(text).split()
-            spans, _ = shared().scan(words)
-            keep = sum(b - a for a, b in spans) <= max_coverage * len(words)
-            while keep and spans:
-                text = _without(text, spans)
-                spans, _ = shared().scan(_word_bytes(text).split())
-            rows.append((text, keep))
-        return pd.DataFrame(rows, columns=["text", "keep"])
-
-    return (docs.withColumn("text", cut.asNondeterministic()("text")).where("text.keep")
-            .withColumn("text", F.col("text.text")))
+    All automata see the same text before anything is cut from it, so passages
+    that overlap or add up are judged and cut as one.
+    """
+    keep = [True] * len(texts)
+    rest, uncut = list(range(len(texts))), True
+    while rest:
+        hits: dict[int, list[tuple[int, int]]] = {}
+        for automaton in automata():
+            for at in rest:
+                spans, _ = automaton.scan(_word_bytes(texts[at]).split())
+                if spans:
+                    hits.setdefault(at, []).extend(spans)
+        for at, found in hits.items():
+            spans = _merged(found)
+            if uncut:
+                keep[at] = sum(b - a for a, b in spans) <= max_coverage * len(_word_bytes(texts[at]).split())
+            if keep[at]:
+                texts[at] = _without(texts[at], spans)
+        rest, uncut = [at for at in hits if keep[at]], False
+    return pd.DataFrame({"text": texts, "keep": keep})

@@ -102,6 +102,19 @@ def test_passages_are_cut_and_clean_texts_stay(spark, texts):
     assert decontamination.find_contamination(docs, items.limit(0)).where(F.size("hit_spans") > 0).count() == 0
 
 
+def test_removal_does_not_depend_on_the_size_of_blocks(spark, texts):
+    rng = random.Random(8)
+    items = [(n, " ".join(rng.choice("abc") for _ in range(rng.choice([5, 7, 9])))) for n in range(8)]
+    items += [(20, "k l m n o p q r"), (21, "o p q r s t"), (22, "u v w x y z"), (23, "1 2 3 4 5 6")]
+    docs = texts(*[" ".join(rng.choice("abcd") for _ in range(40)) for _ in range(60)], "- k l m n o p q r s t -",
+                 "- u v w x y z 1 2 3 4 5 6 -", "u v 1 2 3 k l m n o p q r 4 5 6 w x y z - - - - - - - - - - - -", None)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, blocks = ({r.doc_id: r.text for r in decontamination.remove_contamination(
+        docs, benchmark, window=5, max_coverage=0.8, block_words=size).collect()} for size in (100_000, 8))
+    assert blocks == whole and 10 < len(whole) < 63
+    assert 61 not in whole and whole[62].split() == ["-"] * 12
+
+
 def test_digests_compare_alike_texts_as_near(texts):
     rng = random.Random(5)
     text = "".join(rng.choice("abcdefgh ") for _ in range(2000))
