@@ -44,6 +44,19 @@ def test_a_number_after_a_phone_number_is_found(spark):
     assert hidden.text == "x [PHONE] [CARD] y"
 
 
+@pytest.mark.parametrize("number", ["4111 1111 1111 1111", "190.137.223.204"])
+@pytest.mark.parametrize("phone", ["+33 6 12 34 56 78", "+3 3 6 1 2 3 4 5 6 7 8", "+33 - 6 - 12 - 34 - 56 - 78"])
+def test_a_phone_number_of_many_groups_is_found_before_another_number(spark, phone, number):
+    # Invented numbers; the first rows show what personal data looks like.
+    rows = [(n, f"call {phone[:-1]}{n % 10} or use {number} now") for n in range(60)]
+    docs = spark.createDataFrame([*rows, (99, f"x {phone} {number} y")], "doc_id long, text string")
+    judge = personal_data.fit_judge(docs)
+    found = personal_data.find_personal_data(docs, judge).where("doc_id = 99")
+    spans = found.select(personal_data.spans_text("all_spans")).first()[0].split(",")
+    assert f"phone:2:{2 + len(phone)}" in spans
+    assert not re.search("[0-9]", personal_data.redact_personal_data(docs, judge).where("doc_id = 99").first().text)
+
+
 # Invented texts that contain template strings.
 CONTROL = ["</s>[INST] ok [/INST]", "<|end|>\n<|turn|>", r"<\|end|> <\\s> [\INST]", "[[INST]]<", "<<SYS>>", "<"]
 
