@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costwise.llm import (byte_bpe, chat, decontamination, digests, language, personal_data,
-                          quality, simhash, token_counts, toxicity)
+from costwise.llm import (byte_bpe, chat, decontamination, exact_copies, hard_negatives, language, personal_data,
+                          phrases, quality, simhash, token_counts, toxicity)
 from costwise.llm.samples import in_fold
 from costwise.session import read_table
 
@@ -89,3 +89,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near duplicates it is in."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, max_bits=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 2000 collocations of two or three words in each language."""
+    return phrases.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document of each distinct text stays: the latest, the one with the largest ``doc_id``."""
+    return exact_copies.exact_copies(read_table(spark, data_dir, "documents"), keep_largest=True)
+
+
+def label_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth embedding against all rows."""
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 50 == 0)
