@@ -27,6 +27,8 @@ _CHARS = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\v\f\r" else 32
 _SPACE, _BREAK = 32, 10
 _BLOCK = 1 << 20
 _FLUSH = 1 << 22
+#: A batch of ten thousand rows then holds 40 MB at most.
+_KEYS_PER_ROW = 512
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: One random number for each byte value; words are hashed by weighted sums of them.
 _BYTE_CODES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -96,9 +98,9 @@ def _tally(hashes: list[np.ndarray], parts: int) -> pd.DataFrame:
     keys, counts = (keys[order] >> np.uint64(32)).astype(np.uint32), counts[order].astype(np.uint32)
     rows = []
     for n, (start, end) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
-        if end > start:
-            rows += [(n, int(counts[start:end].sum()), None, None),
-                     (n, 0, keys[start:end].tobytes(), counts[start:end].tobytes())]
+        rows.append((n, int(counts[start:end].sum()), None, None))
+        rows += [(n, 0, keys[at:min(at + _KEYS_PER_ROW, end)].tobytes(), counts[at:min(at + _KEYS_PER_ROW, end)].tobytes())
+                 for at in range(start, end, _KEYS_PER_ROW)]
     return pd.DataFrame(rows, columns=["part", "mass", "keys", "counts"])
 
 
