@@ -52,7 +52,16 @@ class PhraseReader:
 
     def blocks(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """The texts, prepared and joined into blocks that end where a piece ends."""
-        joined = b"\n".join(t for t in texts if t).translate(_CHARS)
+        held, size = [], 0
+        for n, text in enumerate(texts, 1):
+            held.append(text or b"")
+            size += len(held[-1])
+            if size >= _BLOCK or n == len(texts):
+                yield from self._cut(b"\n".join(held).translate(_CHARS))
+                held, size = [], 0
+
+    @staticmethod
+    def _cut(joined: bytes) -> Iterator[bytes]:
         start = 0
         while start < len(joined):
             end = start + _BLOCK
@@ -89,13 +98,19 @@ def _by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, int, li
             yield lang, xxh64_intdigest(lang.encode()), texts.tolist()
 
 
-def _tally(hashes: list[np.ndarray], parts: int) -> pd.DataFrame:
-    """Counts of gathered hashes, packed by hash partition, and each partition's total ahead of them."""
-    keys, counts = np.unique(np.concatenate(hashes), return_counts=True)
-    part = (keys % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    ends = np.cumsum(np.bincount(part, minlength=parts))
-    keys, counts = (keys[order] >> np.uint64(32)).astype(np.uint32), counts[order].astype(np.uint32)
+def _tally(held: list[np.ndarray], parts: int) -> pd.DataFrame:
+    """Counts of gathered hashes, packed by hash partition, and each partition's total ahead of them.
+
+    Empties ``held``.  The partition goes ahead of half the hash, so one sort in place does for both.
+    """
+    hashes = np.concatenate(held)
+    held.clear()
+    hashes = (hashes % np.uint64(parts)) << np.uint64(32) | hashes >> np.uint64(32)
+    hashes.sort()
+    first = np.flatnonzero(np.diff(hashes, prepend=hashes[0] + np.uint64(1)))
+    counts = np.diff(first, append=len(hashes)).astype(np.uint32)
+    keys = hashes[first].astype(np.uint32)
+    ends = np.searchsorted(hashes[first], np.arange(1, parts + 1, dtype=np.uint64) << np.uint64(32))
     rows = []
     for n, (start, end) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
         rows.append((n, int(counts[start:end].sum()), None, None))
@@ -149,7 +164,7 @@ def _frequent_filter(texts: DataFrame, longest: int, threshold: int) -> tuple[np
                 waiting += sum(map(len, held[-longest:]))
                 if waiting > _FLUSH:
                     yield _tally(held, parts)
-                    held, waiting = [], 0
+                    waiting = 0
         if waiting:
             yield _tally(held, parts)
 
