@@ -27,6 +27,8 @@ _CHARS = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\v\f\r" else 32
 _SPACE, _BREAK = 32, 10
 _BLOCK = 1 << 20
 _FLUSH = 1 << 22
+#: Times the capacity that frequent phrases need; the more room, the fewer others pass the filter.
+_SLACK = 4
 #: A batch of ten thousand rows then holds 40 MB at most.
 _KEYS_PER_ROW = 512
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -141,7 +143,7 @@ def _summarise(batches: Iterator[pd.DataFrame], threshold: int, bits: int) -> It
             if row.keys is None:
                 mass += row.mass
                 continue
-            summary = summary or FrequentKeys(mass // threshold + 1)
+            summary = summary or FrequentKeys(_SLACK * (mass // threshold + 1))
             summary.add(np.frombuffer(row.keys, np.uint32), np.frombuffer(row.counts, np.uint32))
     if part is not None:
         yield done()
