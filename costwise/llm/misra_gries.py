@@ -27,10 +27,12 @@ class FrequentKeys:
             self._merge()
 
     def _merge(self) -> None:
-        keys, counts = zip((self.keys, self.counts), *self._waiting)
-        self.keys, at = np.unique(np.concatenate(keys), return_inverse=True)
-        self.counts = np.bincount(at, np.concatenate(counts), len(self.keys)).astype(np.int64)
+        keys, counts = map(np.concatenate, zip((self.keys, self.counts), *self._waiting))
         self._waiting, self._held = [], 0
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]]))
+        self.keys, self.counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
         if len(self.keys) > self.capacity:
             least = np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1]
             left = self.counts > least

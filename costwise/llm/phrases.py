@@ -9,6 +9,7 @@ exactly what the summaries let through.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -27,10 +28,9 @@ _CHARS = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\v\f\r" else 32
 _SPACE, _BREAK = 32, 10
 _BLOCK = 1 << 20
 _FLUSH = 1 << 22
-#: Times the capacity that frequent phrases need; the more room, the fewer others pass the filter.
-_SLACK = 4
 #: A batch of ten thousand rows then holds 40 MB at most.
 _KEYS_PER_ROW = 512
+_ROWS_PER_BATCH = 50_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: One random number for each byte value; words are hashed by weighted sums of them.
 _BYTE_CODES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -100,6 +100,11 @@ def _by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, int, li
             yield lang, xxh64_intdigest(lang.encode()), texts.tolist()
 
 
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+
+
 def _tally(held: list[np.ndarray], parts: int) -> pd.DataFrame:
     """Counts of gathered hashes, packed by hash partition, and each partition's total ahead of them.
 
@@ -107,12 +112,17 @@ def _tally(held: list[np.ndarray], parts: int) -> pd.DataFrame:
     """
     hashes = np.concatenate(held)
     held.clear()
-    hashes = (hashes % np.uint64(parts)) << np.uint64(32) | hashes >> np.uint64(32)
+    part = hashes % np.uint64(parts)
+    part <<= np.uint64(32)
+    hashes >>= np.uint64(32)
+    hashes |= part
+    del part
     hashes.sort()
-    first = np.flatnonzero(np.diff(hashes, prepend=hashes[0] + np.uint64(1)))
+    first = _firsts(hashes)
     counts = np.diff(first, append=len(hashes)).astype(np.uint32)
-    keys = hashes[first].astype(np.uint32)
-    ends = np.searchsorted(hashes[first], np.arange(1, parts + 1, dtype=np.uint64) << np.uint64(32))
+    hashes = hashes[first]
+    keys = hashes.astype(np.uint32)
+    ends = np.searchsorted(hashes, np.arange(1, parts + 1, dtype=np.uint64) << np.uint64(32))
     rows = []
     for n, (start, end) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
         rows.append((n, int(counts[start:end].sum()), None, None))
@@ -143,7 +153,7 @@ def _summarise(batches: Iterator[pd.DataFrame], threshold: int, bits: int) -> It
             if row.keys is None:
                 mass += row.mass
                 continue
-            summary = summary or FrequentKeys(_SLACK * (mass // threshold + 1))
+            summary = summary or FrequentKeys(mass // threshold + 1)
             summary.add(np.frombuffer(row.keys, np.uint32), np.frombuffer(row.counts, np.uint32))
     if part is not None:
         yield done()
@@ -186,17 +196,53 @@ def _passing(hashes: np.ndarray, table: np.ndarray, bits: int) -> np.ndarray:
     return (table[part, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _count_block(block: bytes, seed: int, reader: PhraseReader, table: np.ndarray, bits: int) -> Iterator[tuple[int, bytes | None, int]]:
-    """Words in each phrase that passes, the phrase and its count; and how many words there are (0, none)."""
-    starts, ends, found = reader.phrases(block, seed)
-    yield 0, None, len(starts)
-    for size, (hashes, at) in enumerate(found, 1):
-        chosen = _passing(hashes, table, bits)
-        _, first, counts = np.unique(hashes[chosen], return_index=True, return_counts=True)
-        first = at[chosen][first]
-        for start, end, n in zip(starts[first].tolist(), ends[first + size - 1].tolist(), counts.tolist()):
-            phrase = block[start:end]
-            yield size, phrase if size == 1 else b" ".join(phrase.split()), n
+class _Counts:
+    """Exact counts of the phrases that pass the filter, with the blocks of text they stand in.
+
+    Within the blocks held at a time, phrases are told apart by 64-bit hashes.
+    """
+
+    def __init__(self, table: np.ndarray, bits: int):
+        self.table, self.bits, self.words = table, bits, Counter()
+        self._clear()
+
+    def _clear(self) -> None:
+        self.blocks: list[tuple[str, bytes]] = []
+        self.found: list[tuple[np.ndarray, ...]] = []
+        self.size = 0
+
+    def add(self, lang: str, seed: int, block: bytes, reader: PhraseReader) -> None:
+        starts, ends, phrases = reader.phrases(block, seed)
+        self.words[lang] += len(starts)
+        for size, (hashes, at) in enumerate(phrases, 1):
+            chosen = np.flatnonzero(_passing(hashes, self.table, self.bits))
+            hashes, first, counts = np.unique(hashes[chosen], return_index=True, return_counts=True)
+            first = at[chosen[first]]
+            place = [np.full(len(first), len(self.blocks)), starts[first], ends[first + size - 1], counts]
+            self.found.append((hashes, *(column.astype(np.int32) for column in place)))
+            self.size += len(first)
+        self.blocks.append((lang, block))
+
+    def rows(self) -> Iterator[pd.DataFrame]:
+        """Languages, phrases and counts gathered so far; starts anew."""
+        if self.size:
+            hashes, block, start, end, counts = (np.concatenate(column) for column in zip(*self.found))
+            self.found = []
+            order = np.argsort(hashes)
+            first = _firsts(hashes[order])
+            counts = np.add.reduceat(counts[order].astype(np.int64), first)
+            first = order[first]
+            for at in range(0, len(first), _ROWS_PER_BATCH):
+                some = first[at:at + _ROWS_PER_BATCH]
+                places = zip(block[some].tolist(), start[some].tolist(), end[some].tolist())
+                rows = [(self.blocks[b][0], self.blocks[b][1][s:e]) for b, s, e in places]
+                out = pd.DataFrame(rows, columns=["lang", "phrase"])
+                yield out.assign(n=counts[at:at + _ROWS_PER_BATCH])
+        self._clear()
+
+    def totals(self) -> pd.DataFrame:
+        """Number of all words of each language, without a phrase."""
+        return pd.DataFrame({"lang": list(self.words), "phrase": None, "n": list(self.words.values())})
 
 
 def count_frequent_phrases(docs: DataFrame, longest: int = 3, threshold: int = 10) -> DataFrame:
@@ -213,24 +259,21 @@ def count_frequent_phrases(docs: DataFrame, longest: int = 3, threshold: int = 1
     shared = ship(docs.sparkSession, table)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader, totals, lang_at = PhraseReader(longest), {}, None
+        reader, counts = PhraseReader(longest), _Counts(shared(), bits)
         for lang, seed, rows in _by_language(batches):
             for block in reader.blocks(rows):
-                for size, phrase, n in _count_block(block, seed, reader, shared(), bits):
-                    totals[lang, size, phrase] = totals.get((lang, size, phrase), 0) + n
-                if len(totals) > _FLUSH // 8:
-                    yield _counted(totals)
-                    totals = {}
-        yield _counted(totals)
-
-    counted = texts.mapInPandas(count, "lang string, size int, phrase binary, n long")
-    return (counted.groupBy("lang", "size", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= threshold) | (F.col("size") == 0)))
-
-
-def _counted(totals: dict[tuple[str, int, bytes | None], int]) -> pd.DataFrame:
-    rows = [(*key, n) for key, n in totals.items()]
-    return pd.DataFrame(rows, columns=["lang", "size", "phrase", "n"])
+                counts.add(lang, seed, block, reader)
+                if counts.size > _FLUSH // 2:
+                    yield from counts.rows()
+        yield from counts.rows()
+        yield counts.totals()
+
+    phrase = F.regexp_replace(F.col("phrase").cast("string"), "  +", " ")
+    size = F.when(F.col("phrase").isNull(), 0).otherwise(F.size(F.split("phrase", " ")))
+    return (texts.mapInPandas(count, "lang string, phrase binary, n long")
+            .groupBy("lang", phrase.alias("phrase")).agg(F.sum("n").alias("n"))
+            .where((F.col("n") >= threshold) | F.col("phrase").isNull())
+            .select("lang", size.alias("size"), "phrase", "n"))
 
 
 def _words(phrase: str, start: int | str, size: int | str) -> Column:
