@@ -9,6 +9,7 @@ exactly what the summaries let through.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -26,17 +27,18 @@ from costwise.session import freeze
 #: A-Z become a-z, tabs become spaces, and what ends a piece of text becomes a line feed.
 _CHARS = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256))
 _SPACE, _BREAK = 32, 10
-_BLOCK = 1 << 20
-_FLUSH = 1 << 22
-#: A batch of ten thousand rows then holds 40 MB at most.
-_KEYS_PER_ROW = 512
-_ROWS_PER_BATCH = 50_000
+_BLOCK = 1 << 19
+_FLUSH = 3 << 20
+#: Keys or phrases packed into a row, so that a batch of ten thousand rows stays small.
+_PER_ROW = 128
+_PACKED = ["part", "lang", "phrases", "counts"]
+_SPACES = re.compile(b"  +")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: One random number for each byte value; words are hashed by weighted sums of them.
 _BYTE_CODES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
 #: Bytes of text per summary, and bits of the filter that all summaries fill.
 _TEXT_PER_SUMMARY = 16 << 20
-_FILTER_BITS = 1 << 27
+_FILTER_BITS = 1 << 26
 
 
 def _powers(size: int, inverse: bool) -> np.ndarray:
@@ -126,8 +128,8 @@ def _tally(held: list[np.ndarray], parts: int) -> pd.DataFrame:
     rows = []
     for n, (start, end) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
         rows.append((n, int(counts[start:end].sum()), None, None))
-        rows += [(n, 0, keys[at:min(at + _KEYS_PER_ROW, end)].tobytes(), counts[at:min(at + _KEYS_PER_ROW, end)].tobytes())
-                 for at in range(start, end, _KEYS_PER_ROW)]
+        rows += [(n, 0, keys[at:min(at + _PER_ROW, end)].tobytes(), counts[at:min(at + _PER_ROW, end)].tobytes())
+                 for at in range(start, end, _PER_ROW)]
     return pd.DataFrame(rows, columns=["part", "mass", "keys", "counts"])
 
 
@@ -223,26 +225,50 @@ class _Counts:
             self.size += len(first)
         self.blocks.append((lang, block))
 
-    def rows(self) -> Iterator[pd.DataFrame]:
-        """Languages, phrases and counts gathered so far; starts anew."""
+    def packed(self) -> pd.DataFrame:
+        """What was gathered, as joined phrases of one language and hash partition with their counts; starts anew."""
+        rows = []
         if self.size:
             hashes, block, start, end, counts = (np.concatenate(column) for column in zip(*self.found))
             self.found = []
             order = np.argsort(hashes)
-            first = _firsts(hashes[order])
-            counts = np.add.reduceat(counts[order].astype(np.int64), first)
-            first = order[first]
-            for at in range(0, len(first), _ROWS_PER_BATCH):
-                some = first[at:at + _ROWS_PER_BATCH]
-                places = zip(block[some].tolist(), start[some].tolist(), end[some].tolist())
-                rows = [(self.blocks[b][0], self.blocks[b][1][s:e]) for b, s, e in places]
-                out = pd.DataFrame(rows, columns=["lang", "phrase"])
-                yield out.assign(n=counts[at:at + _ROWS_PER_BATCH])
+            hashes = hashes[order]
+            first = _firsts(hashes)
+            counts, at = np.add.reduceat(counts[order].astype(np.int64), first), order[first]
+            part = (hashes[first] % np.uint64(len(self.table))).astype(np.int64)
+            names = sorted({lang for lang, _ in self.blocks})
+            group = part * len(names) + np.array([names.index(lang) for lang, _ in self.blocks])[block[at]]
+            order = np.argsort(group)
+            edges = [*_firsts(group[order]).tolist(), len(order)]
+            for first, last in zip(edges, edges[1:]):
+                for some in (order[n:min(n + _PER_ROW, last)] for n in range(first, last, _PER_ROW)):
+                    places = zip(block[at[some]].tolist(), start[at[some]].tolist(), end[at[some]].tolist())
+                    joined = b"\n".join([self.blocks[b][1][s:e] for b, s, e in places])
+                    rows.append((int(part[some[0]]), names[group[some[0]] % len(names)], _SPACES.sub(b" ", joined), counts[some].tobytes()))
         self._clear()
+        return pd.DataFrame(rows, columns=_PACKED)
 
     def totals(self) -> pd.DataFrame:
-        """Number of all words of each language, without a phrase."""
-        return pd.DataFrame({"lang": list(self.words), "phrase": None, "n": list(self.words.values())})
+        """Number of all words of each language, as the count of the empty phrase."""
+        return pd.DataFrame([(0, lang, b"", np.int64(n).tobytes()) for lang, n in self.words.items()], columns=_PACKED)
+
+
+def _add_up(batches: Iterator[pd.DataFrame], threshold: int) -> Iterator[pd.DataFrame]:
+    """Sum packed counts, one hash partition after the other, and unpack those that reach the threshold."""
+    part, totals = None, Counter()
+
+    def frequent() -> pd.DataFrame:
+        rows = [(*key, n) for key, n in totals.items() if n >= threshold or not key[1]]
+        return pd.DataFrame(rows, columns=["lang", "phrase", "n"])
+
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            if row.part != part:
+                yield frequent()
+                part, totals = row.part, Counter()
+            for phrase, n in zip(row.phrases.split(b"\n"), np.frombuffer(row.counts, np.int64).tolist()):
+                totals[row.lang, phrase] += n
+    yield frequent()
 
 
 def count_frequent_phrases(docs: DataFrame, longest: int = 3, threshold: int = 10) -> DataFrame:
@@ -251,7 +277,7 @@ def count_frequent_phrases(docs: DataFrame, longest: int = 3, threshold: int = 1
 
     Words are split at spaces and tabs, phrases don't reach across punctuation
     or line ends, and A-Z count as a-z.  Overlapping occurrences all count.  The
-    row of size 0 has the number of all words of the language.  A null language
+    row of size 0, an empty phrase, has the number of all words of the language.  A null language
     is ``und``; null and empty texts have no words; repeated rows count again.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
@@ -264,15 +290,15 @@ def count_frequent_phrases(docs: DataFrame, longest: int = 3, threshold: int = 1
             for block in reader.blocks(rows):
                 counts.add(lang, seed, block, reader)
                 if counts.size > _FLUSH // 2:
-                    yield from counts.rows()
-        yield from counts.rows()
+                    yield counts.packed()
+        yield counts.packed()
         yield counts.totals()
 
-    phrase = F.regexp_replace(F.col("phrase").cast("string"), "  +", " ")
-    size = F.when(F.col("phrase").isNull(), 0).otherwise(F.size(F.split("phrase", " ")))
-    return (texts.mapInPandas(count, "lang string, phrase binary, n long")
-            .groupBy("lang", phrase.alias("phrase")).agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= threshold) | F.col("phrase").isNull())
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return (texts.mapInPandas(count, "part int, lang string, phrases binary, counts binary")
+            .repartition("part").sortWithinPartitions("part")
+            .mapInPandas(lambda batches: _add_up(batches, threshold), "lang string, phrase binary, n long")
+            .withColumn("phrase", F.col("phrase").cast("string"))
             .select("lang", size.alias("size"), "phrase", "n"))
 
 
