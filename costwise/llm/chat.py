@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import sha256
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ _UNESCAPED = re.compile(r"([<\[])(\\*)" + _CONTROL)
 _ESCAPED = re.compile(r"([<\[])\\(\\*)" + _CONTROL)
 _PIECE = re.compile(re.escape(TURN) + "(.*?)" + re.escape(CONTENT) + "(.*)" + re.escape(END), re.DOTALL)
 
+_KINDS = ("text", "image", "audio", "document")
 PART_TYPE = ("array<struct<type: string, text: string, ref: string, width: int, height: int, "
              "seconds: double, pages: int>>")
 _FORMATTED = ("formatted string, loss_start int, loss_end int, "
@@ -60,24 +62,32 @@ class PartFlattener:
     pieces: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
 
-    def visit(self, part: dict) -> None:
-        visitor = getattr(self, f"visit_{part['type']}", None)
-        if visitor is None:
-            raise ValueError(f"unknown content part type: {part['type']!r}")
-        visitor(part)
+    def visit(self, parts: list[dict]) -> str:
+        """The content as one string.  Neighbouring texts are escaped as one, since a
+        control string may begin in one and end in the next."""
+        for kind, some in groupby(parts, lambda part: part["type"]):
+            getattr(self, f"visit_{kind}" if kind in _KINDS else "visit_other")(list(some))
+        return "".join(self.pieces)
 
-    def visit_text(self, part: dict) -> None:
-        self.pieces.append(escape(part["text"] or ""))
+    def visit_text(self, parts: list[dict]) -> None:
+        self.pieces.append(escape("".join(part["text"] or "" for part in parts)))
 
-    def visit_image(self, part: dict) -> None:
-        tiles = math.ceil((part["width"] or 0) / self.rates.tile) * math.ceil((part["height"] or 0) / self.rates.tile)
-        self._attach("image", part, tiles * self.rates.per_tile)
+    def visit_image(self, parts: list[dict]) -> None:
+        for part in parts:
+            tiles = math.ceil((part["width"] or 0) / self.rates.tile) * math.ceil((part["height"] or 0) / self.rates.tile)
+            self._attach("image", part, tiles * self.rates.per_tile)
 
-    def visit_audio(self, part: dict) -> None:
-        self._attach("audio", part, math.ceil((part["seconds"] or 0) * self.rates.per_second))
+    def visit_audio(self, parts: list[dict]) -> None:
+        for part in parts:
+            self._attach("audio", part, math.ceil((part["seconds"] or 0) * self.rates.per_second))
 
-    def visit_document(self, part: dict) -> None:
-        self._attach("document", part, (part["pages"] or 0) * self.rates.per_page)
+    def visit_document(self, parts: list[dict]) -> None:
+        for part in parts:
+            self._attach("document", part, (part["pages"] or 0) * self.rates.per_page)
+
+    def visit_other(self, parts: list[dict]) -> None:
+        for part in parts:
+            self._attach("attachment", part, 0)
 
     def _attach(self, kind: str, part: dict, tokens: int) -> None:
         self.attachments.append({"kind": kind, "ref": part["ref"], "position": len(self.attachments) + 1,
@@ -88,9 +98,7 @@ class PartFlattener:
 def format_turn(role: str | None, parts: list[dict], learned: str, rates: ExpansionRates) -> dict:
     """One turn as text, the range of it that a model learns from, and its attachments."""
     flat = PartFlattener(rates)
-    for part in parts:
-        flat.visit(part)
-    content, head = "".join(flat.pieces), f"{TURN}{escape(role or '')}{CONTENT}"
+    content, head = flat.visit(parts), f"{TURN}{escape(role or '')}{CONTENT}"
     start = len(head)
     end = start + len(content) if role == learned else start
     return {"formatted": f"{head}{content}{END}", "loss_start": start, "loss_end": end,
@@ -115,7 +123,8 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant",
     ``attachments``, numbered within the turn.  A conversation's training text
     is its rows' ``formatted`` in order, so that even one that holds a large
     share of all turns is formatted by many tasks.  Null roles, texts and part
-    lists count as empty; columns of the new names are replaced.
+    lists count as empty; a part of another or no type is kept as an attachment
+    without tokens; columns of the new names are replaced.
     """
 
     @F.pandas_udf(_FORMATTED)

@@ -44,6 +44,24 @@ def test_a_number_after_a_phone_number_is_found(spark):
     assert hidden.text == "x [PHONE] [CARD] y"
 
 
+@pytest.mark.parametrize("unit", ["12 ", "10.0.0.7 ", "+1 (845) 555-3372 or "])
+def test_long_runs_of_numbers_take_time_in_proportion(spark, texts, unit):
+    # Made-up numbers, repeated so often that work per pair of them would not end.
+    text = unit * 4000
+    docs = texts(text, "call +1 (845) 555-3372 now")
+    judge = personal_data.fit_judge(docs.where("doc_id = 1"))
+    row = personal_data.find_personal_data(docs, judge).where("doc_id = 0").select(
+        personal_data.spans_text("base_spans").alias("base"), personal_data.redact(F.col("text"), F.col("base_spans")).alias("hidden")).first()
+    spans = sorted((m.start(), n, m.end(), kind) for n, (kind, pattern) in enumerate(PATTERNS.items())
+                   for m in re.finditer(pattern, text) if _passes(kind, m[0]))
+    assert row.base == ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
+    hidden, at = [], 0
+    for start, _, end, kind in spans:
+        hidden.append(text[at:start] + f"[{kind.upper()}]")
+        at = end
+    assert row.hidden == "".join(hidden) + text[at:]
+
+
 @pytest.mark.parametrize("number", ["4111 1111 1111 1111", "190.137.223.204"])
 @pytest.mark.parametrize("phone", ["+33 6 12 34 56 78", "+3 3 6 1 2 3 4 5 6 7 8", "+33 - 6 - 12 - 34 - 56 - 78"])
 def test_a_phone_number_of_many_groups_is_found_before_another_number(spark, phone, number):
@@ -79,8 +97,17 @@ def test_parts_become_ordered_placeholders():
     turn = chat.format_turn("assistant", parts, "assistant", chat.ExpansionRates())
     assert turn["formatted"][turn["loss_start"]:turn["loss_end"]] == "see <|image 1|><|audio 2|><|document 3|>"
     assert [(a["ref"], a["n_tokens"]) for a in turn["attachments"]] == [("a.png", 4), ("b.wav", 50), ("c.pdf", 1536)]
-    with pytest.raises(ValueError):
-        chat.format_turn("user", [part | {"type": "video"}], "assistant", chat.ExpansionRates())
+    odd = chat.format_turn("user", [part | {"type": "video", "ref": "d"}, part | {"type": None}], "assistant", chat.ExpansionRates())
+    assert "<|attachment 1|><|attachment 2|>" in odd["formatted"]
+    assert [(a["ref"], a["n_tokens"]) for a in odd["attachments"]] == [("d", 0), (None, 0)]
+
+
+@given(st.lists(st.text(alphabet="<[\\|/sINT]>end", max_size=8), max_size=6))
+def test_control_strings_split_over_text_parts_are_escaped(texts):
+    parts = [{"type": "text", "text": text} for text in ["<", "|end|>", *texts]]
+    turn = chat.format_turn("assistant", parts, "assistant", chat.ExpansionRates())
+    content = turn["formatted"][turn["loss_start"]:turn["loss_end"]]
+    assert chat.unescape(content) == "<|end|>" + "".join(texts) and not re.search(r"<\||</?s>|\[/?INST\]", content)
 
 
 def test_conversations_are_read_back(spark):
