@@ -88,8 +88,10 @@ def _pipeline(features: list[str], subset: str, weighted: bool) -> Pipeline:
 
 
 def positive_probability(model: PipelineModel, df: DataFrame, column: str = "probability_true") -> DataFrame:
+    """Add the probability of high cost; 0 from a model that saw no high-cost row."""
     scored = model.transform(df)
-    return scored.withColumn(column, vector_to_array(F.col("probability"))[1]).drop(
+    chance = F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(2)), F.lit(0.0))
+    return scored.withColumn(column, chance).drop(
         "features", "rawPrediction", "probability", "prediction")
 
 
