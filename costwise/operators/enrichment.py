@@ -125,7 +125,12 @@ def apply_cost_statistics(df: DataFrame, stats: DataFrame, by: Sequence[str] = (
     both are null) and model/user tier codes (0-based position in the fitted
     sorted tier list, -1 when absent).
     """
-    joined = attach_statistics(df, stats, by)
+    return judge_costs(attach_statistics(df, stats, by)).drop("rows", "cost_p95")
+
+
+def judge_costs(joined: DataFrame) -> DataFrame:
+    """The flags, z-scores and tier codes of ``apply_cost_statistics`` for rows that
+    carry their statistics; all statistics but ``rows`` and ``cost_p95`` are dropped."""
     zt = z_score(TOKENS, "tokens_mean", "tokens_std")
     zc = z_score(COST, "cost_mean", "cost_std")
     out = joined.withColumns({
@@ -138,7 +143,7 @@ def apply_cost_statistics(df: DataFrame, stats: DataFrame, by: Sequence[str] = (
         "model_tier_encoded": tier_code("model_tier", "model_tiers"),
         "user_tier_encoded": tier_code("user_tier", "user_tiers"),
     })
-    return out.drop(*STATISTIC_COLUMNS)
+    return out.drop(*[c for c in STATISTIC_COLUMNS if c not in ("rows", "cost_p95")])
 
 
 def tier_code(tier: str, dictionary: str) -> F.Column:

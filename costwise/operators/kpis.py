@@ -141,31 +141,42 @@ def kpi_cube(metrics: DataFrame) -> DataFrame:
     )
 
 
-def filtered_kpi_report(metrics: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer each KPI request (request_id, user_tier, model_tier, start_date,
-    end_date): filtered KPIs, anomaly_count and the per-model-tier breakdown."""
-    # Each cube row is offered under its own tiers and under "any", so requests
-    # find theirs by an equi-join.  The cube is small and written once, so the
-    # stored rows are scanned once.
+def offered_by_tiers(cube: DataFrame) -> DataFrame:
+    """Each row under its own tiers and under "any" (``_u``, ``_m``), so that requests find theirs by an equi-join."""
     def choices(column: str) -> F.Column:
         return F.array(F.struct(F.lit(True).alias("any"), F.lit(0).cast("bigint").alias("code")),
                        F.struct(F.lit(False).alias("any"), F.col(column).cast("bigint").alias("code")))
 
+    return cube.withColumn("_u", F.explode(choices("user_tier"))).withColumn("_m", F.explode(choices("model_tier")))
+
+
+def asked_tiers() -> list[F.Column]:
+    """The tiers that a request names, in the form of ``offered_by_tiers``, as ``_ru`` and ``_rm``."""
     def choice(column: str, codes: dict[str, int]) -> F.Column:
         free = F.col(column).isNull()
         return F.struct(free.alias("any"), F.when(free, 0).otherwise(_code_expr(column, codes)).cast("bigint").alias("code"))
 
-    cube = (freeze(kpi_cube(metrics)).withColumn("_u", F.explode(choices("user_tier")))
-            .withColumn("_m", F.explode(choices("model_tier"))).drop("user_tier"))
+    return [choice("user_tier", USER_TIER_CODES).alias("_ru"), choice("model_tier", MODEL_TIER_CODES).alias("_rm")]
+
+
+def same_tiers() -> list[F.Column]:
+    """Join condition between ``asked_tiers`` and ``offered_by_tiers``."""
+    return [F.col(f"{a}.{part}") == F.col(f"{b}.{part}") for a, b in (("_ru", "_u"), ("_rm", "_m")) for part in ("any", "code")]
+
+
+def filtered_kpi_report(metrics: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each KPI request (request_id, user_tier, model_tier, start_date,
+    end_date): filtered KPIs, anomaly_count and the per-model-tier breakdown."""
+    # The cube is small and written once, so the stored rows are scanned once.
+    cube = offered_by_tiers(freeze(kpi_cube(metrics))).drop("user_tier")
     req = requests.select(
-        "request_id", choice("user_tier", USER_TIER_CODES).alias("_ru"), choice("model_tier", MODEL_TIER_CODES).alias("_rm"),
+        "request_id", *asked_tiers(),
         F.when(F.length("start_date") > 0, F.col("start_date")).alias("_start"),
         F.when(F.length("end_date") > 0, F.col("end_date")).alias("_end"),
     )
     in_dates = ((F.col("_start").isNull() | (F.col("ts_text") >= F.col("_start")))
                 & (F.col("_end").isNull() | (F.col("ts_text") <= F.col("_end"))))
-    same = [F.col(f"{a}.{part}") == F.col(f"{b}.{part}") for a, b in (("_ru", "_u"), ("_rm", "_m")) for part in ("any", "code")]
-    matched = req.join(cube, same).where(in_dates)
+    matched = req.join(cube, same_tiers()).where(in_dates)
     totals = matched.groupBy("request_id").agg(
         F.sum("rows").alias("total_conversations"),
         F.sum("cost_rows").alias("_cost_rows"),

@@ -1,6 +1,7 @@
 """Loads, streams and models: reruns add nothing, restarts emit once, the
 isolation forest flags what it promises, saved models score identically."""
 
+import datetime as dt
 import os
 import uuid
 
@@ -186,3 +187,24 @@ def test_monthly_stream_restart_counts_each_row_once(spark, sf001, events, tmp_p
     expected = sorted(map(tuple, monthly_cost_trend(events).collect()))
     assert sorted(map(tuple, restarted.collect())) == expected
     assert sorted(map(tuple, again.collect())) == expected
+
+
+@pytest.mark.parametrize("label", [False, True])
+def test_usage_of_one_class_gives_reports(spark, label, monkeypatch):
+    monkeypatch.setattr(high_cost, "TREES", 3)
+    rows = [(f"c{n}", n, 10 * n, 10.0, n % 3 + 1, n % 2 + 1, label, dt.datetime(2025, n % 4 + 1, 2)) for n in range(80)]
+    usage = spark.createDataFrame(rows, "convo_id string, msg_count_5min long, tokens_5min long, avg_tokens_per_msg double, "
+                                        "model_tier long, user_tier long, high_cost_flag boolean, ingestion_timestamp timestamp_ntz")
+    for refined in (False, True):
+        report = high_cost.train(usage, work_dir(spark, "one_class"), refined).report.collect()
+        assert report and all(r["roc_auc"] is None and r["precision"] in (0, 0.5, 1) for r in report)
+    both = high_cost.round_trip(usage, work_dir(spark, "one_class")).collect()
+    assert {(r["probability_fitted"], r["probability_loaded"]) for r in both} == {(float(label), float(label))}
+    drift = high_cost.monthly_drift(usage).collect()
+    assert len(drift) == 2 and all(r["predicted_rows"] == label * r["rows"] and r["roc_auc"] is None for r in drift)
+
+
+@pytest.mark.parametrize("refined,least", [(False, 0.95), (True, 0.85)])
+def test_classifiers_tell_costly_conversations_apart(spark, sf001, refined, least):
+    report = high_cost.train(read_table(spark, sf001, "usage_metrics"), work_dir(spark, "auc"), refined).report
+    assert report.first()["roc_auc"] >= least
