@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,14 @@ def bounded_rows(rows: DataFrame, limit: int, key: str = "doc_id",
     return rows.where(keep)
 
 
+def rows_of_each_kind(rows: DataFrame, limit: int, kinds: list[Column], key: str = "doc_id") -> DataFrame:
+    """About ``limit`` rows of each kind, all where there are no more; ``kinds`` are conditions that may overlap."""
+    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(_BUCKETS))
+    counts = rows.agg(*[F.count_if(kind).alias(f"kind{n}") for n, kind in enumerate(kinds)]).first()
+    shares = [min(_BUCKETS, limit * _BUCKETS // max(count, 1)) for count in counts]
+    return rows.where(reduce(Column.__or__, [(draw < share) & kind for share, kind in zip(shares, kinds)]))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of about ``limit`` labelled documents.
 

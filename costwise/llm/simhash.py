@@ -160,7 +160,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     """
     coded = freeze(fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "simhash"))
     classes = freeze(coded.groupBy("simhash").agg(F.min("doc_id").alias("node")))
-    linked = connected_components(near_links(classes, max_bits))
+    linked = connected_components(freeze(near_links(classes, max_bits)))
     named = (classes.join(linked, "node", "left")
              .select("simhash", F.coalesce("component", "node").alias("component_id")))
     return coded.join(named, "simhash").select("doc_id", "simhash", "component_id")

@@ -52,8 +52,9 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
-def _telling_terms(sample: DataFrame, size: int, least: float) -> list[int]:
-    """The terms that depend most on the label by the chi-squared statistic."""
+def _chosen_terms(sample: DataFrame, size: int, least: float, frequent: int) -> list[int]:
+    """The terms that depend most on the label by the chi-squared statistic, and the
+    most frequent ones, which may tell it only together with another."""
     total, positive = sample.agg(F.count("*"), F.sum("label")).first()
     if not positive or positive == total:
         return []
@@ -61,9 +62,10 @@ def _telling_terms(sample: DataFrame, size: int, least: float) -> list[int]:
     chi2 = (F.col("hits") - n * p) ** 2 / (n * p * (1 - p)) * (total / (total - n + 1))
     counts = (sample.select(F.explode("terms").alias("term"), "label")
               .groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("hits")))
-    top = (counts.where((F.col("n") >= 3) & (n < total)).withColumn("chi2", chi2)
-           .where(F.col("chi2") >= least).orderBy(F.desc("chi2"), "term").limit(size))
-    return [r["term"] for r in top.collect()]
+    known = freeze(counts.where((F.col("n") >= 3) & (n < total)).withColumn("chi2", chi2))
+    telling = known.where(F.col("chi2") >= least).orderBy(F.desc("chi2"), "term").limit(size)
+    common = known.orderBy(F.desc("n"), "term").limit(frequent)
+    return list(dict.fromkeys(r["term"] for r in telling.select("term").collect() + common.select("term").collect()))
 
 
 def _train(rows: list[np.ndarray], labels: np.ndarray, size: int, factors: int,
@@ -94,8 +96,8 @@ def _train(rows: list[np.ndarray], labels: np.ndarray, size: int, factors: int,
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 4_096,
-                 factors: int = 4, min_chi2: float = 20.0, epochs: int = 12,
-                 seed: int = 7) -> FactorizationMachine:
+                 factors: int = 4, min_chi2: float = 20.0, frequent_terms: int = 512,
+                 epochs: int = 12, seed: int = 7) -> FactorizationMachine:
     """Fit on about ``max_rows`` of the documents that ``labels`` marks as ``toxic`` (0 or 1).
 
     Rows without a label teach nothing.  If all labels are alike, or there are
@@ -105,7 +107,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max
         lambda texts: pd.Series([list(hashed_terms(t)) for t in texts], dtype=object), "array<long>")
     sample = freeze(labelled_texts(docs, labels, "toxic", max_rows)
                     .select("doc_id", "label", hashes("text").alias("terms")))
-    chosen = {term: row for row, term in enumerate(_telling_terms(sample, max_terms, min_chi2))}
+    chosen = {term: row for row, term in enumerate(_chosen_terms(sample, max_terms, min_chi2, frequent_terms))}
     if not chosen:
         share = float(np.clip(sample.agg(F.avg("label")).first()[0] or 0.0, 1e-9, 1 - 1e-9))
         return FactorizationMachine({}, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, factors)))

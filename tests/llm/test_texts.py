@@ -1,5 +1,6 @@
 """Personal data, chat formatting and the learned classifiers on small built tables."""
 
+import random
 import re
 
 import pytest
@@ -140,3 +141,26 @@ def test_classifiers_learn_from_labels_and_take_odd_rows(spark, texts):
     assert all(0 <= s <= 1 for s in toxic + fine) and toxic[2] == toxic[3] and fine[2] == fine[3]
     none = labels.limit(0)
     assert toxicity.fit_toxicity(docs, none).score("x") < 0.5 and quality.fit_quality(docs, none).score("x") == 0.5
+
+
+def test_toxicity_that_only_a_pair_of_words_tells_is_learned(spark, texts):
+    # Invented rule: two words are toxic together or when both are missing, and neither tells anything alone.
+    rng = random.Random(9)
+    filler = [f"word{n}" for n in range(40)]
+    rows = []
+    for n in range(2000):
+        first, second = rng.random() < 0.5, rng.random() < 0.5
+        words = rng.sample(filler, 6) + ["alpha"] * first + ["omega"] * second
+        rows.append((n, " ".join(words), int(first == second)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic").where("doc_id < 1500"), epochs=30)
+    right = [(machine.score(text) >= 0.5) == bool(label) for _, text, label in rows[1500:]]
+    assert sum(right) > 0.95 * len(right)
+
+
+def test_a_rare_kind_of_personal_data_is_learned(spark):
+    # Invented numbers; only three of many documents have a card number.
+    rows = [(n, f"call +1 (845) 555-{1000 + n % 9000} or see {n} pages") for n in range(30_000)]
+    rows += [(50_000 + n, "pay with 4111111111111111 now") for n in range(3)]
+    judge = personal_data.fit_judge(spark.createDataFrame(rows, "doc_id long, text string"), rows_per_kind=50)
+    assert judge.thresholds[personal_data.KINDS.index("card")] < float("inf")
