@@ -197,7 +197,10 @@ def test_usage_of_one_class_gives_reports(spark, label, monkeypatch):
                                         "model_tier long, user_tier long, high_cost_flag boolean, ingestion_timestamp timestamp_ntz")
     for refined in (False, True):
         report = high_cost.train(usage, work_dir(spark, "one_class"), refined).report.collect()
-        assert report and all(r["roc_auc"] is None and r["precision"] in (0, 0.5, 1) for r in report)
+        own = next(r for r in report if r["class_label"] == str(label).lower())
+        other = next(r for r in report if r["class_label"] == str(not label).lower())
+        assert (own["precision"], own["recall"], other["precision"], other["recall"]) == (1, 1, 0, 0)
+        assert all(r["roc_auc"] is None for r in report)
     both = high_cost.round_trip(usage, work_dir(spark, "one_class")).collect()
     assert {(r["probability_fitted"], r["probability_loaded"]) for r in both} == {(float(label), float(label))}
     drift = high_cost.monthly_drift(usage).collect()
