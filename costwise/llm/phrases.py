@@ -277,8 +277,8 @@ def count_frequent_phrases(docs: DataFrame, longest: int = 3, threshold: int = 1
 
     Words are split at spaces and tabs, phrases don't reach across punctuation
     or line ends, and A-Z count as a-z.  Overlapping occurrences all count.  The
-    row of size 0, an empty phrase, has the number of all words of the language.  A null language
-    is ``und``; null and empty texts have no words; repeated rows count again.
+    empty phrase, of size 0, has the number of all words of the language.  A null
+    language is ``und``; null and empty texts have no words; repeated rows count again.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     table, bits = _frequent_filter(texts, longest, threshold)
