@@ -12,9 +12,9 @@ MLlib has no isolation forest, so it is assembled from DataFrame steps:
    group keys the bounded pool is fitted in the Spark driver; with group keys
    ``applyInPandas`` fits one forest per group on the executors.
 3. **Score.**  Trees are flat arrays (a complete binary layout), so scoring is
-   vectorised numpy over Arrow batches.  One forest is broadcast; per-group
-   forests are co-grouped with row chunks, so a hot group is scored by many
-   tasks.
+   vectorised numpy over Arrow batches.  The one forest of a whole table is
+   broadcast; per-group forests are co-grouped with chunks of the group's
+   distinct feature values, so a hot group is scored by many tasks.
 4. **Flag.**  ``iso_score = 2^(-mean path / c(psi))``; rows strictly above the
    exact 95th percentile of their group's scores are flagged.
 """
@@ -38,10 +38,8 @@ from costwise.operators.quantiles import exact_quantiles
 
 FEATURES = ("tokens_5min", "total_cost_usd", "avg_tokens_per_msg")
 EULER_GAMMA = 0.5772156649
-# Rows scored per task when a group's rows are split for scoring.
+# Rows scored at a time when a group's rows are split for scoring.
 CHUNK_ROWS = 1 << 18
-# Per-group forests are broadcast when together they are at most this large.
-BROADCAST_FOREST_BYTES = 64 << 20
 
 
 def average_path(m: float) -> float:
@@ -212,84 +210,43 @@ def isolation_scores(df: DataFrame, key_columns: Sequence[str], by: Sequence[str
 
 def _grouped_scores(base: DataFrame, by: list[str], fcols: list[str], trees: int,
                     sample_size: int, seed: int, pool_size: int, score_col: str) -> DataFrame:
-    sizes = freeze(base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")))
-    # A group far larger than the pool still sends only about pool_size rows
-    # to its fitting task.
-    pool = (null_safe_join(base.select(*by, "_h", *fcols), sizes, by)
-            .where(_in_pool(F.col("_n"), pool_size)))
+    """Score each group's distinct feature values by the group's own forest.
 
-    forest_schema = T.StructType(
-        [f for f in base.schema.fields if f.name in by]
-        + [T.StructField("forest", T.BinaryType())])
+    Only keys and features go through Python.  A group's values are dealt to
+    chunks of at most about ``CHUNK_ROWS``, so many tasks score a hot group, and
+    no task holds more than one forest.
+    """
+    base = base.withColumn("_key", F.to_json(F.struct(*by)))  # a text, so that null keys are a group too
+    points = freeze(base.select("_key", "_h", *fcols))
+    sizes = freeze(points.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
+                   .withColumn("_chunks", F.ceil(F.col("_n") / CHUNK_ROWS).cast("int")))
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["_h", *fcols]).head(pool_size)
-        n = int(pdf["_n"].iloc[0])
-        forest = fit_forest(pdf[fcols].to_numpy(dtype=np.float64), n, trees, sample_size, seed)
-        out = {k: [pdf[k].iloc[0]] for k in by}
-        out["forest"] = [forest_bytes(forest)]
-        return pd.DataFrame(out)
-
-    forests = freeze(pool.groupBy(*by).applyInPandas(fit_group, forest_schema))
-    total = forests.agg(F.count(F.lit(1)).alias("n"),
-                        F.coalesce(F.sum(F.length("forest")), F.lit(0)).alias("bytes")).first()
-    if total["bytes"] <= BROADCAST_FOREST_BYTES:
-        return _broadcast_scores(base, forests, by, fcols, score_col)
-    return _cogrouped_scores(base, forests, sizes, by, fcols, score_col)
-
-
-def _broadcast_scores(base: DataFrame, forests: DataFrame, by: list[str], fcols: list[str],
-                      score_col: str) -> DataFrame:
-    """Score with every group's forest broadcast (their total size is checked
-    by the caller): a pandas UDF over the group key and features, no shuffle."""
-    table = {tuple(r[k] for k in by): forest_from_bytes(r["forest"]) for r in forests.collect()}
-    shared = base.sparkSession.sparkContext.broadcast(table)
-    n_by = len(by)
-
-    @F.pandas_udf(T.DoubleType())
-    def score(*cols: pd.Series) -> pd.Series:
-        keys = pd.DataFrame({f"k{i}": c for i, c in enumerate(cols[:n_by])})
-        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols[n_by:]])
-        out = np.full(len(x), np.nan)
-        for key, idx in keys.groupby(list(keys.columns), dropna=False, sort=False).indices.items():
-            key = key if isinstance(key, tuple) else (key,)
-            forest = shared.value.get(tuple(None if pd.isna(k) else k for k in key))
-            if forest is not None:
-                out[idx] = score_rows(forest, x[idx])
-        return pd.Series(out)
-
-    scored = base.withColumn(score_col, score(*[F.col(k) for k in by], *[F.col(c) for c in fcols]))
-    return scored.drop("_h", *fcols)
-
-
-def _cogrouped_scores(base: DataFrame, forests: DataFrame, sizes: DataFrame, by: list[str],
-                      fcols: list[str], score_col: str) -> DataFrame:
-    """Score by co-grouping row chunks with their group's forest, for more
-    forests than fit in one broadcast; a hot group is split into chunks."""
-    chunks = sizes.withColumn("_chunks", F.greatest(F.lit(1), F.ceil(F.col("_n") / CHUNK_ROWS)))
-    group = F.to_json(F.struct(*by))  # a text, so that null keys meet their forest too
-    rows = (null_safe_join(base, chunks.select(*by, "_chunks"), by)
-            .withColumn("_chunk", F.pmod(F.col("_h"), F.col("_chunks")).cast("int"))
-            .withColumn("_key", group).drop("_chunks"))
-    forest_chunks = (null_safe_join(forests, chunks.select(*by, "_chunks"), by)
-                     .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks").cast("int") - 1)))
-                     .withColumn("_key", group).drop("_chunks"))
-
-    out_schema = T.StructType(rows.schema.fields + [T.StructField(score_col, T.DoubleType())])
-
-    def score_chunk(part: pd.DataFrame, forest_pdf: pd.DataFrame) -> pd.DataFrame:
+        forest = fit_forest(pdf[fcols].to_numpy(dtype=np.float64), int(pdf["_n"].iloc[0]), trees, sample_size, seed)
+        return pd.DataFrame({"_key": pdf["_key"].iloc[:1], "forest": [forest_bytes(forest)]})
+
+    # A group far larger than the pool still sends only about pool_size rows
+    # to its fitting task.
+    forests = freeze(points.join(sizes, "_key").where(_in_pool(F.col("_n"), pool_size))
+                     .groupBy("_key").applyInPandas(fit_group, "_key string, forest binary"))
+
+    chunk = F.pmod(F.xxhash64(*fcols), F.col("_chunks")).cast("int")
+    asked = points.select("_key", *fcols).distinct().join(sizes, "_key").select("_key", chunk.alias("_chunk"), *fcols)
+    judges = forests.join(sizes, "_key").select(
+        "_key", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"), "forest")
+
+    def score_chunk(part: pd.DataFrame, judge: pd.DataFrame) -> pd.DataFrame:
+        part = part[["_key", *fcols]]
         if part.empty:
-            return pd.DataFrame({f.name: [] for f in out_schema.fields})
-        forest = forest_from_bytes(forest_pdf["forest"].iloc[0])
-        x = part[fcols].to_numpy(dtype=np.float64)
-        part = part.copy()
-        part[score_col] = score_rows(forest, x)
-        return part
+            return part.assign(**{score_col: 0.0})
+        forest = forest_from_bytes(judge["forest"].iloc[0])
+        return part.assign(**{score_col: score_rows(forest, part.iloc[:, 1:].to_numpy(dtype=np.float64))})
 
+    schema = ", ".join(["_key string", *[f"{c} double" for c in fcols], f"`{score_col}` double"])
     keys = ["_key", "_chunk"]
-    scored = rows.groupBy(*keys).cogroup(forest_chunks.groupBy(*keys)).applyInPandas(
-        score_chunk, out_schema)
-    return scored.drop("_h", "_chunk", "_key", *fcols)
+    scores = asked.groupBy(*keys).cogroup(judges.groupBy(*keys)).applyInPandas(score_chunk, schema)
+    return base.join(scores, ["_key", *fcols], "left").drop("_h", "_key", *fcols)
 
 
 def isolation_flags(df: DataFrame, key_columns: Sequence[str], by: Sequence[str] = (),
@@ -303,7 +260,7 @@ def isolation_flags(df: DataFrame, key_columns: Sequence[str], by: Sequence[str]
                                      score_col=score_col, **kwargs))
     cut = exact_quantiles(scored, score_col, [1 - contamination], by=by, names=["_cut"])
     if by:
-        joined = null_safe_join(scored, cut, by, "left")
+        joined = null_safe_join(scored, freeze(cut), by, "left")
     else:
         value = cut.first()["_cut"]
         joined = scored.withColumn("_cut", F.lit(value).cast("double"))

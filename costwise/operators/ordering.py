@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from costwise.session import freeze
 
 _LOCAL_MASK = (1 << 33) - 1
+# Rows that one sorted range may hold.
+RANGE_ROWS = 1 << 21
 
 
 def _target_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, configured)
+    """Ranges for sorting ``df``: as many as shuffles have, and more for a table beyond them."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, -(-df.count() // RANGE_ROWS))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],

@@ -55,8 +55,8 @@ def numeric_profile_columns(df: DataFrame) -> list[str]:
 def basic_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, p25, p50, p75, max per numeric column.
 
-    The columns are unpivoted into (column_name, value) so one grouped pass
-    and one exact-quantile pass cover them all.
+    The columns are unpivoted into (column_name, value) on the way into partial
+    aggregations, so each pass covers them all and no value is written.
     """
     columns = list(columns or numeric_profile_columns(df))
     longform = df.select(F.explode(F.array(*[
@@ -68,7 +68,7 @@ def basic_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     quartiles = exact_quantiles(longform, "value", [0.25, 0.5, 0.75], by=["column_name"],
-                                names=["p25", "p50", "p75"])
+                                names=["p25", "p50", "p75"], write_values=False)
     order = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i))])
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return (names.join(moments, "column_name", "left").join(quartiles, "column_name", "left")

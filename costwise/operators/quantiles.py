@@ -32,15 +32,17 @@ def quantile_name(p: float, prefix: str = "p") -> str:
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                     by: Sequence[str] = (), names: Sequence[str] | None = None,
-                    count_col: str | None = None) -> DataFrame:
+                    count_col: str | None = None, write_values: bool = True) -> DataFrame:
     """One row per group with the exact linear-interpolation quantiles.
 
     Null and NaN values are skipped.  With no ``by`` there is always one row
     (null quantiles for no values); otherwise only groups with values appear.
     ``count_col`` receives the number of values.
 
-    The values are written once, alone with their group.  Groups without a
-    name (null keys) count as groups of their own.
+    The values are written once, alone with their group; without
+    ``write_values`` each pass takes them from ``df`` anew, which suits values
+    that are cheap to derive from a stored table.  Groups without a name (null
+    keys) count as groups of their own.
     """
     by = list(by)
     names = list(names) if names else [quantile_name(p) for p in probs]
@@ -49,7 +51,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     key = by or ["_g"]
     if not by:
         values = values.withColumn("_g", F.lit(0))
-    found = _order_statistics(values, list(probs), key)
+    found = _order_statistics(freeze(values) if write_values else values, list(probs), key)
     out = _interpolate(found, list(probs), names, key, count_col)
     if not by:
         one = df.sparkSession.range(1).select(F.lit(0).alias("_g"))
@@ -103,7 +105,6 @@ def _narrowed(values: DataFrame, brackets: DataFrame, key: list[str]) -> DataFra
 
 def _order_statistics(values: DataFrame, probs: list[float], key: list[str]) -> DataFrame:
     """Per group: _n and the order statistics _s{i}_lo, _s{i}_hi for each probability."""
-    values = freeze(values)
     names = [(i, p, side) for i, p in enumerate(probs) for side in ("lo", "hi")]
     wanted = F.array(*[F.struct(F.lit(at).alias("at"), _rank(p, side).alias("rank"))
                        for at, (_, p, side) in enumerate(names)])

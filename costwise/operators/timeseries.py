@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from costwise.functions.numeric import EXACT_SUM_TYPE, exact_sum, nan_to_null, ratio
 from costwise.operators.ordering import default_block_rows, frame_window, framed, positions
+from costwise.session import freeze
 
 COST = "total_cost_usd"
 
@@ -63,7 +64,8 @@ def cost_time_features(df: DataFrame, window: int = 7, time_col: str = "event_ti
     cost = nan_to_null(F.col(COST)).cast("double")
     moments = df.agg(F.avg(cost).alias("m"), F.stddev_samp(cost).alias("s")).first()
     mean, std = moments["m"], moments["s"]
-    rolled = rolling_costs(df, (), window, time_col, keys, block_rows)
+    # Written once: its mean deviation and its rows are read from there.
+    rolled = freeze(rolling_costs(df, (), window, time_col, keys, block_rows))
     vol_mean = rolled.agg(F.avg("rolling_std_cost")).first()[0]
     out = rolled.withColumns({
         "cost_per_token": ratio("_cost", "total_tokens"),

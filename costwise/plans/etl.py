@@ -13,14 +13,15 @@ All batches are handled in one set-based plan rather than a driver loop:
    dropped by an anti-join against each target table's own keys, so a rerun
    or a restart after a half-finished run adds exactly what is missing.
 4. Raw rows get ids continuing after the stored maximum, in (batch, line)
-   order; both tables are appended as one load each.
+   order; both tables are appended as one load each.  Conversation texts join
+   only now, and only for rows that are inserted.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,8 +54,7 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("conversation_text", T.StringType()),
 ])
 
-REPORT_COLUMNS = ["batch_id", "status", "reason", "rows_read", "rows_inserted",
-                  "rows_skipped", "high_cost_count", "iso_anomaly_count"]
+ORDER = ["batch_id", "line_no"]
 
 
 @dataclass
@@ -71,47 +71,69 @@ def usage_tables(spark, raw_base: DataFrame | None, enriched_base: DataFrame | N
     )
 
 
-def run_usage_etl(events: DataFrame, tables: UsageTables, load_id: str, seed: int = 42) -> DataFrame:
-    """Run the ETL over every batch of ``events``; returns one report row per batch."""
+def check_batches(events: DataFrame) -> DataFrame:
+    """Row count of every batch and the ``reason`` to reject it, null if it passes."""
     require_columns(events)
-    checks = batch_report(events)
     reason = (F.when(F.col("negative_tokens") > 0, F.lit("negative_tokens"))
               .when(F.col("negative_cost") > 0, F.lit("negative_cost"))
               .when(F.col("null_keys") > 0, F.lit("null_key")))
-    checks = freeze(checks.withColumn("reason", reason))
-    passing = events.join(checks.where(F.col("reason").isNull()).select("batch_id"),
-                          "batch_id", "left_semi")
+    return freeze(batch_report(events).select("batch_id", "rows", reason.alias("reason")))
 
-    enriched = enrich_usage(passing, by=["batch_id"], key_columns=("batch_id", "line_no"), seed=seed)
-    enriched = freeze(enriched.withColumn("ingestion_timestamp", F.col("received_at")))
 
-    candidates = first_per_key(
-        enriched.select("convo_id", "batch_id", "line_no", *[c for c in METRICS_SCHEMA.names
-                                                             if c not in ("convo_id",)]),
-        "convo_id", ["batch_id", "line_no"])
-    candidates = freeze(candidates)
+def enrich_batches(events: DataFrame, checks: DataFrame, seed: int = 42) -> DataFrame:
+    """The rows of passing batches, without their texts, enriched with their own batch's
+    statistics and stamped with its arrival."""
+    passing = (events.select("convo_id", *ORDER, "account_id", "event_time", "received_at", *MEASURES, *NORM_COLUMNS)
+               .join(checks.where(F.col("reason").isNull()).select("batch_id"), "batch_id", "left_semi"))
+    enriched = enrich_usage(passing, by=["batch_id"], key_columns=ORDER, seed=seed)
+    return enriched.withColumn("ingestion_timestamp", F.col("received_at"))
 
-    raw_now = tables.raw.read()
-    new_raw = new_conversations(candidates, raw_now)
-    new_raw = freeze(assign_ids(new_raw, ["batch_id", "line_no"], max_id(raw_now)))
-    tables.raw.append(new_raw.withColumn("ingested_at", F.col("ingestion_timestamp")), load_id)
 
-    new_enriched = new_conversations(candidates, tables.enriched.read())
-    tables.enriched.append(new_enriched, load_id)
+def with_texts(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the ``conversation_text`` of each row; the least one, if copies of the row differ."""
+    keys = ["convo_id", *ORDER]
+    texts = (events.select(*keys, "conversation_text").where(F.col("conversation_text").isNotNull())
+             .join(rows.select(*keys), keys, "left_semi")
+             .groupBy(*keys).agg(F.min("conversation_text").alias("conversation_text")))
+    return rows.join(texts, keys, "left")
+
+
+def flag_counts(enriched: DataFrame) -> DataFrame:
+    """High-cost rows and isolated rows of every batch."""
+    return enriched.groupBy("batch_id").agg(F.count_if("high_cost_flag").alias("high_cost_count"),
+                                            F.count_if("iso_anomaly_flag").alias("iso_anomaly_count"))
+
+
+def batch_outcomes(checks: DataFrame, inserted: DataFrame, flags: DataFrame) -> DataFrame:
+    """One report row per batch from its checks, ``rows_inserted`` and flag counts."""
+    def counted(column: str) -> Column:
+        return F.coalesce(column, F.lit(0)).cast("bigint")
 
-    inserted = (new_raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_inserted")))
-    flags = enriched.groupBy("batch_id").agg(
-        F.count_if("high_cost_flag").alias("high_cost_count"),
-        F.count_if("iso_anomaly_flag").alias("iso_anomaly_count"))
-    zero = F.lit(0).cast("bigint")
     return (checks.join(inserted, "batch_id", "left").join(flags, "batch_id", "left")
             .select(
                 "batch_id",
                 F.when(F.col("reason").isNull(), "loaded").otherwise("rejected").alias("status"),
                 "reason",
                 F.col("rows").cast("bigint").alias("rows_read"),
-                F.coalesce("rows_inserted", zero).cast("bigint").alias("rows_inserted"),
-                (F.col("rows") - F.coalesce("rows_inserted", zero)).cast("bigint").alias("rows_skipped"),
-                F.coalesce("high_cost_count", zero).cast("bigint").alias("high_cost_count"),
-                F.coalesce("iso_anomaly_count", zero).cast("bigint").alias("iso_anomaly_count"))
-            .orderBy("batch_id"))
+                counted("rows_inserted").alias("rows_inserted"),
+                (F.col("rows") - counted("rows_inserted")).cast("bigint").alias("rows_skipped"),
+                counted("high_cost_count").alias("high_cost_count"),
+                counted("iso_anomaly_count").alias("iso_anomaly_count")))
+
+
+def run_usage_etl(events: DataFrame, tables: UsageTables, load_id: str, seed: int = 42) -> DataFrame:
+    """Run the ETL over every batch of ``events``; returns one report row per batch."""
+    checks = check_batches(events)
+    enriched = enrich_batches(events, checks, seed)
+    kept = [c for c in METRICS_SCHEMA.names if c not in ("convo_id", "conversation_text")]
+    candidates = freeze(first_per_key(enriched.select("convo_id", *ORDER, *kept), "convo_id", ORDER))
+
+    raw_now = tables.raw.read()
+    new_raw = assign_ids(new_conversations(candidates, raw_now), ORDER, max_id(raw_now))
+    tables.raw.append(new_raw.withColumn("ingested_at", F.col("ingestion_timestamp")), load_id)
+
+    new_enriched = freeze(new_conversations(candidates, tables.enriched.read()))
+    tables.enriched.append(with_texts(new_enriched, events), load_id)
+
+    inserted = new_raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
+    return batch_outcomes(checks, inserted, flag_counts(enriched)).orderBy("batch_id")

@@ -252,10 +252,10 @@ def test_narrowed_quantiles_match_numpy(spark, monkeypatch, kept, parts):
         list(np.quantile(np.array(every), probs)), rel=1e-12)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0])
-def test_grouped_isolation_sample_finds_planted_outliers(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("chunk_rows", [1 << 18, 400])
+def test_grouped_isolation_sample_finds_planted_outliers(spark, monkeypatch, chunk_rows):
     from costwise.operators import isolation
-    monkeypatch.setattr(isolation, "BROADCAST_FOREST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(isolation, "CHUNK_ROWS", chunk_rows)
     rnd = random.Random(5)
     rows = []
     for g in (1, 2):
