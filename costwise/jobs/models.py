@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costwise.ml import high_cost, metrics, prices, splits
+from costwise.ml import high_cost, metrics, prices, splits, versions
 from costwise.operators import legacy, neighbors
 from costwise.session import freeze, read_table, work_dir
 from costwise.sources.csv import read_csv_text, write_csv
@@ -64,6 +64,13 @@ def high_cost_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return high_cost.score_requests(spark, read_table(spark, data_dir, "score_requests"), path)
 
 
+def high_cost_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a classifier for every quarter and score each request with the one in force when it was made."""
+    root, requests = work_dir(spark, "high_cost_versions"), read_table(spark, data_dir, "score_requests")
+    versions.train_versions(_metrics(spark, data_dir), root, until=requests.agg(F.max("requested_at")).first()[0])
+    return versions.score_by_version(requests, root)
+
+
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return high_cost.round_trip(_metrics(spark, data_dir), work_dir(spark, "round_trip_model"))
 

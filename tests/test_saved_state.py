@@ -5,9 +5,11 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
+from compare import assert_same, duck
 from costwise.jobs import loads, models
-from costwise.ml import prices
-from costwise.operators import legacy
+from costwise.ml import high_cost, prices, versions
+from costwise.operators import kpis, legacy
+from costwise.plans.enriched_store import EnrichedStore
 from costwise.session import read_table, work_dir
 from costwise.sources.store import read_version
 from costwise.streaming.alerts import alert_stream, save_account_thresholds
@@ -75,3 +77,61 @@ def test_drift_report_counts_agree(spark, sf001):
     for r in rows:
         assert abs(r["precision"] * r["predicted_rows"] - r["recall"] * r["high_cost_rows"]) < 1e-6
         assert r["rows"] < 500 or r["roc_auc"] >= 0.8
+
+
+def test_enriched_deliveries_over_three_runs_match_sql(spark, sf001):
+    out = loads.enriched_store_update(spark, sf001)
+    flagged = out.agg(F.avg(F.col("iso_anomaly_flag").cast("int"))).first()[0]
+    assert 0.01 < flagged < 0.1
+    assert_same(out.drop("iso_anomaly_flag"), duck(sf001), loads.ENRICHED_DELIVERIES_SQL)
+
+
+def test_stopped_run_of_the_enriched_store_is_completed(spark, data_root, monkeypatch):
+    small = f"{data_root}/sf0.001"
+    deliveries, metrics = read_table(spark, small, "usage_deliveries"), read_table(spark, small, "usage_metrics")
+    whole, stopped = (EnrichedStore(spark, work_dir(spark, "test_enriched")) for _ in range(2))
+    for each in (whole, stopped):
+        each.start_with(metrics)
+    whole.load(deliveries)
+    with monkeypatch.context() as patch:
+        # Fails between storing the rows and logging their batches.
+        patch.setattr("costwise.plans.enriched_store.batch_outcomes", lambda *_: 1 / 0)
+        try:
+            stopped.load(deliveries)
+        except ZeroDivisionError:
+            pass
+    assert stopped.batches().isEmpty() and stopped.read().count() == whole.read().count()
+    stopped.load(deliveries)
+    stopped.load(deliveries)
+    assert sorted(stopped.batches().collect()) == sorted(whole.batches().collect())
+    assert stopped.runs().first()["rows_inserted"] == stopped.read().count() - metrics.count() > 0
+    assert kpis.overall_kpis(stopped.read()).collect() == kpis.overall_kpis(whole.read()).collect()
+
+
+def test_model_versions_ignore_later_usage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(high_cost, "TREES", 8)
+    schema = "convo_id string, ingestion_timestamp timestamp_ntz, high_cost_flag boolean, msg_count_5min long, model_tier long, user_tier long"
+
+    def usage(month, costly_from):
+        return [(f"{month}-{i}", dt.datetime(2024, month, 1 + i % 28), i % 40 >= costly_from, i % 40, 1 + i % 3, 1 + i % 2) for i in range(200)]
+
+    # The first quarter has one class, the third no rows, and the rows of November teach the opposite.
+    early = usage(2, 99) + usage(5, 20)
+    late = [(c, t, not y, *rest) for c, t, y, *rest in usage(11, 20) * 3]
+    asked = [(n, c, 0, 0, dt.datetime(2024, m, d)) for n, (c, m, d) in enumerate(
+        [(35, 4, 2), (35, 7, 1), (3, 7, 1), (35, 12, 31)])] + [(4, 35, 0, 0, dt.datetime(2025, 1, 1))]
+    requests = spark.createDataFrame(asked, "request_id long, msg_count_5min long, model_tier_encoded long, "
+                                            "user_tier_encoded long, requested_at timestamp_ntz")
+
+    def scores(rows, root, parts):
+        versions.train_versions(spark.createDataFrame(rows, schema).repartition(parts), root)
+        return sorted(versions.score_by_version(requests, root).collect())
+
+    first, both = scores(early, f"{tmp_path}/a", 2), scores(early + late, f"{tmp_path}/b", 5)
+    july, january = dt.date(2024, 7, 1), dt.date(2025, 1, 1)
+    assert [r["model_date"] for r in first] == [None, july, july, july, july]
+    assert [r["model_date"] for r in both] == [None, july, july, july, january]
+    assert first[:4] == both[:4] and tuple(first[0])[1:] == (None, None, None)
+    assert [r["high_cost_flag"] for r in both[1:]] == [True, False, True, False]
+    # Versions saved by an earlier run stay; the later run adds what is due.
+    assert scores(early + late, f"{tmp_path}/a", 3) == both
