@@ -1,13 +1,17 @@
-"""Reviews of the data itself: stored rows against later deliveries, types of
-incoming CSV files, and what the words of conversations cost."""
+"""Reviews of the data itself: stored rows against later deliveries, misspelt
+ids, types of incoming CSV files, and what the words of conversations cost."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costwise.functions.numeric import exact_sum, is_missing, nan_to_null
-from costwise.session import read_table
+from costwise.operators.spelling import closest_spelling
+from costwise.session import freeze, read_table
 from costwise.sources.csv import DECIMAL_TEXT, USAGE_FIELDS, integer_field
 from costwise.sources.store import MEASURES
 
@@ -35,6 +39,26 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                     nan_to_null("total_cost_usd").alias("delivered_cost_usd"), "batch_id", "line_no"))
 
 
+def misspelt_convo_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered ids that the store lacks but that are within two edits of a stored one.
+
+    Loads would store and bill them as new conversations.  Spaces around an id
+    and the case of A-Z don't count; ids of fewer than 8 characters are too
+    short to tell.  ``deliveries`` counts the rows delivered with the id.
+    """
+    def compared(column: str) -> Column:
+        text = F.translate(F.trim(column), ascii_uppercase, ascii_lowercase)
+        return F.when(F.length(text) >= 8, text)
+
+    stored = read_table(spark, data_dir, "stored_usage").select("convo_id")
+    delivered = reduce(DataFrame.union, [read_table(spark, data_dir, name).select("convo_id")
+                                         for name in ("usage_events", "usage_deliveries", "usage_csv")])
+    unknown = freeze(delivered.where("convo_id is not null").groupBy("convo_id").agg(F.count("*").alias("deliveries"))
+                     .join(stored, "convo_id", "left_anti").withColumn("text", compared("convo_id")))
+    found = closest_spelling(unknown, stored.select(compared("convo_id").alias("text"), F.col("convo_id").alias("name")))
+    return unknown.join(found, "text").select("convo_id", F.col("name").alias("stored_convo_id"), "distance", "deliveries")
+
+
 def csv_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file and column, the type its values have and the first line that is no number."""
     found = []
