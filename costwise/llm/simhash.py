@@ -115,28 +115,38 @@ class _Bucket:
         return zip(self.nodes[ends != self.nodes].tolist(), ends[ends != self.nodes].tolist())
 
 
-def near_links(classes: DataFrame, max_bits: int) -> DataFrame:
+def near_links(classes: DataFrame, max_bits: int, most_together: int = 10_000) -> DataFrame:
     """Edges ``a``, ``b`` that connect all fingerprints within ``max_bits`` of each other.
 
     ``classes`` has one row per distinct ``simhash`` and its ``node``.  Within a
     bucket, linked nodes are joined to the least of them instead of in pairs.
+    A bucket of more than about ``most_together`` fingerprints is dealt into
+    chunks of that size, and every two chunks meet in a cell of their own, so
+    none is compared in one task as a whole; the links are the same.
     """
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in _block_masks(max_bits)])
     keyed = (classes.select("simhash", "node", F.posexplode(masks).alias("mask", "bits"))
              .select("mask", F.col("simhash").bitwiseAND(F.col("bits")).alias("key"), "simhash", "node"))
+    crowded = freeze(keyed.groupBy("mask", "key").agg(F.ceil(F.count("*") / most_together).cast("int").alias("chunks"))
+                     .where("chunks > 1"))
+    own = F.pmod(F.xxhash64("simhash"), "chunks").cast("int")
+    cells = (keyed.join(crowded, ["mask", "key"], "left").fillna(1, "chunks")
+             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+             .withColumn("cell", F.least("own", "other") * F.col("chunks") + F.greatest("own", "other"))
+             .select("mask", "key", "cell", "simhash", "node"))
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            key, mask = rows["key"].to_numpy(), rows["mask"].to_numpy()
-            starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (mask[1:] != mask[:-1])]))
+            place = rows[["mask", "key", "cell"]].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]).any(axis=1)]))
             yield _bucket_edges(rows[:starts[-1]], starts[:-1], max_bits)
             rest = rows[starts[-1]:]
         if rest is not None:
             yield _bucket_edges(rest, np.array([0]), max_bits)
 
-    return (keyed.repartition("mask", "key").sortWithinPartitions("mask", "key")
+    return (cells.repartition("mask", "key", "cell").sortWithinPartitions("mask", "key", "cell")
             .mapInPandas(link, "a long, b long"))
 
 

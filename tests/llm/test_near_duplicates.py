@@ -35,7 +35,8 @@ def test_simhash_is_the_majority_of_shingle_hashes():
     assert simhash.simhash(None, 4) == simhash.simhash(" \n", 4) == 0
 
 
-def test_links_connect_all_fingerprints_within_the_limit(spark):
+@pytest.mark.parametrize("most_together", [10, 10_000])
+def test_links_connect_all_fingerprints_within_the_limit(spark, most_together):
     rng = random.Random(3)
     codes = {0}
     for _ in range(60):  # clusters around random centres, dense and chained
@@ -47,7 +48,7 @@ def test_links_connect_all_fingerprints_within_the_limit(spark):
     pairs = [(a, b) for a in range(len(codes)) for b in range(a) if (codes[a] ^ codes[b]).bit_count() <= 4]
     signed = np.array(codes, np.uint64).view(np.int64)
     classes = spark.createDataFrame(pd.DataFrame({"simhash": signed, "node": np.arange(len(codes))}))
-    found = components.connected_components(simhash.near_links(classes, 4)).collect()
+    found = components.connected_components(simhash.near_links(classes, 4, most_together)).collect()
     got = dict.fromkeys(range(len(codes))) | {n: n for n in range(len(codes))} | {r.node: r.component for r in found}
     assert len(pairs) > 500 and got == _groups(pairs, range(len(codes)))
 
