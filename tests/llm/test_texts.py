@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
@@ -119,6 +120,22 @@ def test_conversations_are_read_back(spark):
     assert chat.read_back(chat.format_conversations(ready.limit(0))).count() == 0
 
 
+def test_digests_of_conversations_equal_hashing_their_turns(spark):
+    # Invented turns, some of them full of template strings.
+    rng = random.Random(2)
+    turns = [(conv, n, rng.choice(["user", "assistant", "system"]), rng.choice([None, "", "é 👍\n", *CONTROL]))
+             for conv in range(40) for n in range(rng.randrange(1, 9))]
+    rows = spark.createDataFrame(rng.sample(turns, len(turns)), "conv_id long, turn long, role string, text string")
+    found = chat.read_back(chat.format_conversations(rows.withColumn("parts", chat.text_part(F.col("text"))))).collect()
+    assert len(found) == 40
+    for r in found:
+        own = [(role, text or "") for conv, _, role, text in turns if conv == r.conv_id]
+        learned = "".join(text for role, text in own if role == "assistant")
+        assert (r.n_turns, r.loss_chars) == (len(own), len(learned))
+        assert r.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
+        assert r.loss_sha256 == sha256(learned.encode()).hexdigest()
+
+
 def test_languages_of_unseen_texts(spark, texts):
     known = [("en", "the house and the garden of the king"), ("de", "das haus und der garten von dem könig")]
     docs = spark.createDataFrame([(n, t, lang) for n, (lang, t) in enumerate(known * 5)] + [(98, None, "en"), (99, "x", None)],
