@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from costwise.llm.boosting import BoostedTrees, boost
 from costwise.llm.samples import rows_of_each_kind
-from costwise.session import freeze
 
 KINDS = ("email", "ip", "card", "phone")
 _EMAIL, _IP, _CARD, _PHONE = range(4)
@@ -167,26 +166,43 @@ class SpanJudge:
         return self.trees.log_odds([x[f] for f in _FEATURES]) >= limit
 
 
-def fit_judge(docs: DataFrame, rows_per_kind: int = 1_000, precision: float = 0.9) -> SpanJudge:
-    """Learn which proposals coincide with base spans, from about ``rows_per_kind``
-    documents that match each strict pattern and as many with any digit or ``@``.
+def _proposals(text: Column) -> Column:
+    """Features of every proposal in a text, and whether a base span of its kind lies exactly there (``hit``)."""
+    def placed(f: Column) -> Column:
+        x = f["x"]
+        return F.struct(*[x[c].alias(c) for c in ("kind", "start", "end")], (~f["base"]).alias("proposed"), x.alias("x"))
 
-    So a kind is known however few documents have it.
+    # In this order a base span comes right before the proposal at its place.
+    ordered = F.sort_array(F.transform(F.filter(_described(_candidates(text)), lambda f: f["base"] | ~f["x"]["strict"]), placed))
+
+    def judged(f: Column, last: Column) -> Column:
+        hit = f["proposed"] & ~last["proposed"]
+        for c in ("kind", "start", "end"):
+            hit = hit & (f[c] == last[c])
+        return F.struct(f["proposed"].alias("proposed"), *[f["x"][c].alias(c) for c in _FEATURES], hit.alias("hit"))
+
+    with_last = _bound(ordered, lambda fs: F.zip_with(
+        fs, F.concat(F.slice(fs, 1, 1), F.slice(fs, F.lit(1), F.greatest(F.size(fs) - 1, F.lit(0)))), judged))
+    return F.filter(with_last, lambda f: f["proposed"])
+
+
+def fit_judge(docs: DataFrame, rows_per_kind: int | None = None, precision: float = 0.9) -> SpanJudge:
+    """Learn which proposals coincide with base spans, from all documents.
+
+    A caller who wants a quicker, rougher judge can have it learn from about
+    ``rows_per_kind`` documents that match each strict pattern and as many with
+    any digit or ``@``.
     Equal feature rows are counted in Spark, and the trees are grown from the
     counts.  A kind's threshold is the lowest score down to which at least
     ``precision`` of the proposals with each score are base spans; without such
     a score the kind takes no proposals.
     """
-    patterns = (_EMAIL_PATTERN, _IP_PATTERN, _CARD_PATTERN.replace("++", "{13,18}+"), _PHONE_PATTERN, "[0-9@]")
-    sample = rows_of_each_kind(docs.select("doc_id", "text").where("text is not null"), rows_per_kind,
-                               [F.col("text").rlike(pattern) for pattern in patterns])
-    found = freeze(sample.select(_described(_candidates(F.col("text"))).alias("found")))
-    strict = F.transform(F.filter("found", lambda f: f["base"]), lambda f: F.struct(
-        f["x"]["kind"].alias("kind"), f["x"]["start"].alias("start"), f["x"]["end"].alias("end")))
-    rows = (found.select(strict.alias("strict"), F.explode("found").alias("f")).where("not f.x.strict")
-            .select("f.x.*", F.array_contains("strict", F.struct(
-                F.col("f.x.kind").alias("kind"), F.col("f.x.start").alias("start"), F.col("f.x.end").alias("end"))).alias("hit"))
-            .groupBy(*_FEATURES).agg(F.count("*").alias("n"), F.sum(F.col("hit").cast("int")).alias("hits"))
+    docs = docs.where(F.col("text").rlike("[0-9@]"))
+    if rows_per_kind is not None:
+        patterns = (_EMAIL_PATTERN, _IP_PATTERN, _CARD_PATTERN.replace("++", "{13,18}+"), _PHONE_PATTERN, "[0-9@]")
+        docs = rows_of_each_kind(docs.select("doc_id", "text"), rows_per_kind, [F.col("text").rlike(pattern) for pattern in patterns])
+    rows = (docs.select(F.explode(_proposals(F.col("text"))).alias("f")).select("f.*")
+            .groupBy(*_FEATURES).agg(F.count("*").alias("n"), F.count_if("hit").alias("hits"))
             .orderBy(*_FEATURES).collect())
     x = np.array([[r[f] for f in _FEATURES] for r in rows], float).reshape(-1, len(_FEATURES))
     n, hits = np.array([r["n"] for r in rows], float), np.array([r["hits"] for r in rows], float)

@@ -181,3 +181,18 @@ def test_a_rare_kind_of_personal_data_is_learned(spark):
     rows += [(50_000 + n, "pay with 4111111111111111 now") for n in range(3)]
     judge = personal_data.fit_judge(spark.createDataFrame(rows, "doc_id long, text string"), rows_per_kind=50)
     assert judge.thresholds[personal_data.KINDS.index("card")] < float("inf")
+
+
+def test_every_document_teaches_what_personal_data_looks_like(spark):
+    # Invented numbers; more documents than any sample would take.
+    rows = [(n, f"call +1 (845) 555-{1000 + n} now") for n in range(4_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    seen = []
+    boost = personal_data.boost
+    personal_data.boost = lambda x, n, hits: seen.append((n.sum(), hits.sum())) or boost(x, n, hits)
+    try:
+        personal_data.fit_judge(docs)
+    finally:
+        personal_data.boost = boost
+    # Groups "+1", "(845)", "555-1000": six runs of neighbouring ones, of which one is the number.
+    assert seen == [(24_000, 4_000)]
