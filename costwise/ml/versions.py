@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from costwise.functions.numeric import round_even
 from costwise.ml.high_cost import LABEL, REFINED_FEATURES, fit_refined, load_model, positive_probability, save_model
-from costwise.operators.ordering import RANGE_ROWS
 from costwise.session import freeze
 from costwise.sources.store import read_if_written
 
+# A pass over the forest's input reads every row with its place in each tree,
+# so a task gets this many rows at most on average, however many there are.
+ROWS_PER_TASK = 1 << 15
+
 
 def saved_versions(spark: SparkSession, root: str) -> dict[dt.date, str]:
     """First day in force and folder of every complete version: a few rows a year."""
@@ -50,7 +53,7 @@ def train_versions(metrics: DataFrame, root: str, until: dt.datetime | None = No
         if size["classes"] < 2:
             continue
         # The forest draws rows by their place, so each row's place follows from the rows alone.
-        placed = (known.repartition(-(-size["rows"] // RANGE_ROWS) * 8, "convo_id", "ingested")
+        placed = (known.repartition(max(8, -(-size["rows"] // ROWS_PER_TASK)), "convo_id", "ingested")
                   .sortWithinPartitions("convo_id", "ingested", LABEL, *REFINED_FEATURES))
         folder = f"model-{quarter}-{uuid.uuid4().hex}"
         save_model(fit_refined(placed), {}, f"{root}/{folder}")

@@ -135,3 +135,15 @@ def test_model_versions_ignore_later_usage(spark, tmp_path, monkeypatch):
     assert [r["high_cost_flag"] for r in both[1:]] == [True, False, True, False]
     # Versions saved by an earlier run stay; the later run adds what is due.
     assert scores(early + late, f"{tmp_path}/a", 3) == both
+
+
+def test_training_deals_more_rows_to_more_tasks(spark, tmp_path, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(versions, "fit_refined", lambda rows: tasks.append(rows.rdd.getNumPartitions()))
+    monkeypatch.setattr(versions, "save_model", lambda *_: None)
+    for n in (1_000, 400_000):
+        usage = spark.range(n).selectExpr(
+            "string(id) AS convo_id", "timestamp_ntz'2024-02-03 00:00:00' AS ingestion_timestamp", "id % 9 = 0 AS high_cost_flag",
+            "id % 7 AS msg_count_5min", "id % 3 + 1 AS model_tier", "id % 2 + 1 AS user_tier")
+        versions.train_versions(usage, f"{tmp_path}/{n}")
+    assert tasks[0] == 8 and 400_000 / tasks[1] <= 1 << 15
