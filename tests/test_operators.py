@@ -302,6 +302,30 @@ def test_exact_neighbours_match_brute_force(spark, width):
         assert got[r[0]] == pytest.approx(ty[np.argsort(d)[:5]].mean(), rel=1e-9)
 
 
+@pytest.mark.parametrize("approximate", [False])
+def test_neighbours_in_many_cells(spark, approximate, monkeypatch):
+    """Small cells with copies, ties and one crowded cell; each task compares few rows."""
+    import numpy as np
+    from costwise.operators import neighbors
+    monkeypatch.setattr(neighbors, "ASKED_ROWS", 50)
+    rng = np.random.default_rng(5)
+    x = np.hstack([rng.normal(size=(3000, 2)).round(1), rng.integers(0, 2, size=(3000, 2))])
+    x[:900] = x[0]
+    y = rng.normal(size=3000) + 10 * x[:, 0]
+    rows = spark.createDataFrame([(n, *map(float, r), float(p)) for n, (r, p) in enumerate(zip(x, y))],
+                                 "_tid bigint, a double, b double, i double, j double, price double")
+    train, test = rows.where("_tid % 5 > 0"), rows.where("_tid % 5 = 0")
+    options = {"bucket_rows": 64} if approximate else {"cell_rows": 64, "ties": ["_tid"]}
+    predict = neighbors.approx_knn_predict if approximate else neighbors.knn_predict
+    got = {r["_tid"]: r["predicted"] for r in predict(train, test, ["a", "b", "i", "j"], **options).collect()}
+    known = np.arange(3000) % 5 > 0
+    errors = []
+    for n in range(0, 3000, 5):
+        d = sum((x[known][:, f] - x[n, f]) ** 2 for f in range(4))
+        errors.append(abs(y[known][np.lexsort((y[known] if approximate else np.arange(2400), d))[:5]].mean() - got[n]))
+    assert len(got) == 600 and np.mean(np.array(errors) < 1e-9) >= (0.9 if approximate else 1)
+
+
 def test_splits_match_brute_force_order(spark):
     from costwise.ml import splits
     rnd = random.Random(9)
