@@ -302,7 +302,7 @@ def test_exact_neighbours_match_brute_force(spark, width):
         assert got[r[0]] == pytest.approx(ty[np.argsort(d)[:5]].mean(), rel=1e-9)
 
 
-@pytest.mark.parametrize("approximate", [False])
+@pytest.mark.parametrize("approximate", [False, True])
 def test_neighbours_in_many_cells(spark, approximate, monkeypatch):
     """Small cells with copies, ties and one crowded cell; each task compares few rows."""
     import numpy as np
