@@ -32,7 +32,7 @@ class PriceRegressor:
         """``row_id`` and ``predicted``, the mean price of the ``k`` nearest training
         rows; at equal distance the lower session comes first.  Rows without any
         neighbour are absent."""
-        return neighbors.knn_predict(self.rows, prepared, self.preparation.features, legacy.NUMERIC_COLUMNS,
+        return neighbors.knn_predict(self.rows, prepared, self.preparation.features,
                                      k=k, test_id=row_id, ties=[legacy.ID])
 
 

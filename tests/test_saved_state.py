@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, duck
 from costwise.jobs import loads, models
 from costwise.ml import high_cost, prices, versions
-from costwise.operators import kpis, legacy
+from costwise.operators import kpis, legacy, neighbors
 from costwise.plans.enriched_store import EnrichedStore
 from costwise.session import read_table, work_dir
 from costwise.sources.store import read_version
@@ -147,3 +147,26 @@ def test_training_deals_more_rows_to_more_tasks(spark, tmp_path, monkeypatch):
             "id % 7 AS msg_count_5min", "id % 3 + 1 AS model_tier", "id % 2 + 1 AS user_tier")
         versions.train_versions(usage, f"{tmp_path}/{n}")
     assert tasks[0] == 8 and 400_000 / tasks[1] <= 1 << 15
+
+
+def _spread_sessions(spark, folder, unpriced):
+    """Made-up sessions whose price follows their features, enough for several cells."""
+    spark.range(9_000).selectExpr(
+        "id AS session_id", "if(hash(id, 1) % 2 = 0, 'a', 'b') AS user_type", "'x' AS region", "'t' AS topic",
+        "pmod(hash(id, 2), 40) AS message_count", "pmod(hash(id, 3), 1000) / 100D AS avg_response_time",
+        "pmod(hash(id, 4), 1000) / 10D AS conversation_duration", "0.5D AS sentiment_score").selectExpr(
+        "*", f"if(id_ % {unpriced} = 0, NULL, message_count + avg_response_time + conversation_duration / 10) AS price"
+        .replace("id_", "session_id")).write.parquet(f"{folder}/legacy_sessions.parquet")
+
+
+def _count_cells(monkeypatch):
+    cells, divide = [], neighbors.divide
+    monkeypatch.setattr(neighbors, "divide", lambda *a: cells.append(divide(*a)) or cells[-1])
+    return lambda: sum((c.along < 0).sum() for c in cells)
+
+
+def test_the_price_regressor_is_evaluated_in_several_cells(spark, tmp_path, monkeypatch):
+    _spread_sessions(spark, tmp_path, unpriced=10_000_000)
+    cells = _count_cells(monkeypatch)
+    row = models.legacy_price_knn(spark, str(tmp_path)).first()
+    assert cells() > 1 and row["test_rows"] == 1_800 and row["r2"] > 0.95
