@@ -170,3 +170,18 @@ def test_the_price_regressor_is_evaluated_in_several_cells(spark, tmp_path, monk
     cells = _count_cells(monkeypatch)
     row = models.legacy_price_knn(spark, str(tmp_path)).first()
     assert cells() > 1 and row["test_rows"] == 1_800 and row["r2"] > 0.95
+
+
+def test_prices_are_filled_from_several_cells(spark, tmp_path, monkeypatch):
+    _spread_sessions(spark, tmp_path, unpriced=50)
+    cells = _count_cells(monkeypatch)
+    got = {r["session_id"]: r["predicted_price"] for r in models.session_price_fill(spark, str(tmp_path)).collect()}
+    sessions = read_table(spark, str(tmp_path), "legacy_sessions")
+    regressor = prices.fit_price_regressor(sessions)
+    names = regressor.preparation.features
+    train = regressor.rows.orderBy("session_id").toPandas()
+    asked = regressor.preparation.apply(sessions.where("price IS NULL").drop("price")).toPandas()
+    assert cells() > 1 and len(got) == len(asked) == 180
+    for session, x in zip(asked["session_id"], asked[names].to_numpy()):
+        nearest = np.argsort(((train[names].to_numpy() - x) ** 2).sum(axis=1), kind="stable")[:5]
+        assert abs(train["price"].to_numpy()[nearest].mean() - got[session]) < 1e-9
