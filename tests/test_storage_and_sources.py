@@ -55,7 +55,7 @@ def test_null_groups_are_scored_on_both_paths(spark, monkeypatch):
                                    (F.col("id") % 11 * 0.1).alias("total_cost_usd"), F.lit(1.0).alias("avg_tokens_per_msg"))
     score = lambda: sorted(map(tuple, isolation.isolation_scores(rows, ["id"], by=["g"], trees=5).select("id", "iso_score").collect()))
     broadcast = score()
-    monkeypatch.setattr(isolation, "BROADCAST_FOREST_BYTES", 0)
+    monkeypatch.setattr(isolation, "CHUNK_ROWS", 50)
     assert len(broadcast) == 600 and score() == broadcast
 
 
